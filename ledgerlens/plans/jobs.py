@@ -17,7 +17,7 @@ from ledgerlens.operators import profiling, quality, structuring, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import monitored
-from ledgerlens.sources.transactions import preview, stored_row_count
+from ledgerlens.sources import transactions
 from ledgerlens.sources.workspace import fresh_folder
 from ledgerlens.sources.alerts_csv import read_alerts_csv, write_alerts_csv
 
@@ -116,14 +116,14 @@ def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.ingest_ledger(spark, _ledger(spark, tables_dir), fresh_folder(spark, "transactions"))
 
 
-def stored_row_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = batch.ingest_ledger(spark, _ledger(spark, tables_dir), fresh_folder(spark, "transactions"))
-    return stored_row_count(stored)
+    return transactions.stored_row_count(stored)
 
 
 def ledger_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = monitored(_ledger(spark, tables_dir)).select("txn_id", "step", "type", "amount", "nameOrig", "nameDest")
-    return preview(rows, 5)
+    return transactions.preview(rows, 5)
 
 
 def alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
