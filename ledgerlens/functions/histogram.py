@@ -1,10 +1,10 @@
 """Equal-width histograms computed as Spark aggregations.
 
-The value range comes from one grouped ``min``/``max`` (one row per measure),
-joined back by measure; each value then gets its bin from arithmetic, so the
-counting is a plain partial aggregation with map-side combine.  Empty bins are
-filled from a grid that is exploded from the same per-measure row, so nothing
-passes through the driver.
+The value range comes from one grouped ``min``/``max`` (one row per
+measure, so the driver reads a handful of numbers); each value then gets its
+bin from arithmetic on those literals, so the counting is a plain partial
+aggregation with map-side combine.  Empty bins are filled from a grid of
+``bins`` rows per measure, a size set by the parameters, not the data.
 
 Bin rules: ``lo`` and ``hi`` are the smallest and largest value, widened by
 0.5 each way when equal; ``w = (hi - lo) / bins``; value ``x`` goes to bin
@@ -27,38 +27,43 @@ def histogram(values: DataFrame, value_col: str, bins: int, measure_col: str | N
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    # A single histogram is grouped on a constant key, so the range joins back by equality.
-    key = measure_col or "_histogram"
-    keys = [key]
-    measure = F.col(measure_col) if measure_col else F.lit(0)
+    spark = values.sparkSession
+    keys = [measure_col] if measure_col else []
     x = F.col(value_col).cast("double")
-    obs = values.select(measure.alias(key), x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    obs = values.select(*keys, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
 
-    stats = obs.groupBy(*keys).agg(F.min("x").alias("raw_lo"), F.max("x").alias("raw_hi"), F.count("x").alias("n"))
-    stats = stats.where(F.col("n") > 0).select(
-        *keys,
-        F.when(F.col("raw_lo") == F.col("raw_hi"), F.col("raw_lo") - 0.5).otherwise(F.col("raw_lo")).alias("lo"),
-        F.when(F.col("raw_lo") == F.col("raw_hi"), F.col("raw_hi") + 0.5).otherwise(F.col("raw_hi")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    grouped = obs.groupBy(*keys)
+    ranges = {}
+    for row in grouped.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect():
+        lo, hi = row["lo"], row["hi"]
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        ranges[row[measure_col] if measure_col else None] = (lo, (hi - lo) / float(bins))
 
-    # One row per measure: a bounded side, so it is broadcast to the observations.
-    located = obs.join(F.broadcast(stats), keys)
-    binned = located.select(
-        *keys,
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int").alias("bin"),
-    )
-    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+    schema = (f"{measure_col} string, " if measure_col else "") + "bin int, lower double, upper double, count bigint"
+    if not ranges:
+        return spark.createDataFrame([], schema)
 
-    grid = stats.select(
-        *keys, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    ).select(
-        *keys,
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
-    )
-    shown = [measure_col] if measure_col else []
+    def bin_of(lo, w):
+        return F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins)).cast("int")
+
+    if measure_col:
+        expr = None
+        for m, (lo, w) in ranges.items():
+            cond = F.col(measure_col) == m
+            expr = F.when(cond, bin_of(lo, w)) if expr is None else expr.when(cond, bin_of(lo, w))
+    else:
+        (lo, w), = ranges.values()
+        expr = bin_of(lo, w)
+    counts = obs.select(*keys, expr.alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+
+    grid_rows = []
+    for m, (lo, w) in ranges.items():
+        for i in range(1, bins + 1):
+            cells = (lo + (i - 1) * w, lo + i * w)
+            grid_rows.append(((m,) if measure_col else ()) + (i,) + cells)
+    grid = spark.createDataFrame(grid_rows, (f"{measure_col} string, " if measure_col else "")
+                                 + "bin int, lower double, upper double")
     out = grid.join(counts, keys + ["bin"], "left").select(
-        *shown, "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
-    )
-    return out.orderBy(*shown, "bin")
+        *keys, "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+    return out.orderBy(*keys, "bin")

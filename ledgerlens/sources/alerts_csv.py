@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.codes import ALERT_COLUMNS, ALERT_DDL
 
+# Stands for an unquoted empty field while reading; it cannot occur in a field of the export.
+_NULL_MARKER = "\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -39,6 +42,9 @@ def write_alerts_csv(alerts: DataFrame, path: str, single_file: bool = False) ->
 
 def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an alert export back with the declared alert schema."""
+    # An unquoted empty field is null and a quoted one ("") is empty text.  The reader hands an
+    # unquoted empty field over as its null marker, so the marker must differ from "".
     return (spark.read.schema(ALERT_DDL)
-            .options(**{**_CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"})
+            .options(**{**_CSV_OPTIONS, "nullValue": _NULL_MARKER, "emptyValue": "", "multiLine": "true",
+                        "mode": "FAILFAST"})
             .csv(path))
