@@ -132,3 +132,32 @@ def multi_hop_chains(ledger: DataFrame, hops: int = 3, max_step_gap: int = 24) -
             "first_step", F.col("n_step").alias("last_step"), "first_amount",
             F.col("n_amount").alias("last_amount"), F.col("n_to").alias("tail"))
     return chains.drop("tail")
+
+
+def takeover_cashouts(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
+    """Account-takeover pattern: a TRANSFER from A to B, then a CASH_OUT by B of the same amount, to the cent,
+    in the same hour or up to ``max_step_gap`` hours later.
+
+    The join key is (B, amount in cents), which is very selective, so even a
+    hub receiver is split across its many amounts.  ``labelled_fraud`` is
+    true when both payments carry the fraud label.
+    """
+    edges = monitored(ledger).where(
+        F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull()
+        & F.col("amount").isNotNull() & ~F.isnan("amount"))
+    cents = F.col("amount").try_cast("decimal(18,2)")
+    out = edges.where(F.col("type") == "TRANSFER").select(
+        F.col("txn_id").alias("transfer_txn_id"), F.col("step").alias("transfer_step"),
+        F.col("nameOrig").alias("account_a"), F.col("nameDest").alias("account_b"),
+        cents.alias("cents"), F.col("amount"), F.col("isFraud").alias("f1"))
+    cash = edges.where(F.col("type") == "CASH_OUT").select(
+        F.col("txn_id").alias("cashout_txn_id"), F.col("step").alias("cashout_step"),
+        F.col("nameOrig").alias("b"), F.col("nameDest").alias("account_c"), cents.alias("c2"),
+        F.col("isFraud").alias("f2"))
+    cond = ((out["account_b"] == cash["b"]) & (out["cents"] == cash["c2"])
+            & (cash["cashout_step"] >= out["transfer_step"])
+            & (cash["cashout_step"] - out["transfer_step"] <= max_step_gap))
+    return out.join(cash, cond).select(
+        "transfer_txn_id", "cashout_txn_id", "account_a", "account_b", "account_c", "transfer_step",
+        "cashout_step", "amount",
+        F.coalesce((F.col("f1") == 1) & (F.col("f2") == 1), F.lit(False)).alias("labelled_fraud"))

@@ -61,3 +61,24 @@ def excluded_type_variants(ledger: DataFrame, types=MONITORED_TYPES) -> DataFram
         F.first(norm).alias("normalized"),
         F.count(F.lit(1)).alias("row_count"),
         cent_total(F.col("amount")).alias("amount_sum"))
+
+
+def balance_consistency(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per exact payment type: rows whose balances do not move by the amount, on either side.
+
+    A sender row is consistent when ``oldbalanceOrg - amount = newbalanceOrig`` and a receiver row when
+    ``oldbalanceDest + amount = newbalanceDest``, both within ``tolerance``.  Rows with a missing or NaN
+    amount are counted apart.  The source system's balances are often inconsistent, and in simulated
+    payment data the mismatches are a known fraud signal, so the counts are split by the fraud label.
+    """
+    amount = F.nanvl(F.col("amount"), F.lit(None).cast("double"))
+    sender_off = F.abs(F.col("oldbalanceOrg") - amount - F.col("newbalanceOrig")) > tolerance
+    receiver_off = F.abs(F.col("oldbalanceDest") + amount - F.col("newbalanceDest")) > tolerance
+    return (ledger.where(F.col("type").isNotNull()).groupBy("type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(amount.isNull()).alias("missing_amount_rows"),
+        F.count_if(sender_off).alias("sender_mismatch_rows"),
+        F.count_if(receiver_off).alias("receiver_mismatch_rows"),
+        F.count_if(sender_off & (F.col("isFraud") == 1)).alias("sender_mismatch_fraud_rows"),
+        F.count_if(receiver_off & (F.col("isFraud") == 1)).alias("receiver_mismatch_fraud_rows"))
+        .orderBy(F.desc("rows"), "type"))

@@ -369,3 +369,11 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrival_profile(_ledger(spark, tables_dir))
+
+
+def takeover_cashouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.takeover_cashouts(_ledger(spark, tables_dir))
+
+
+def balance_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.balance_consistency(_ledger(spark, tables_dir))
