@@ -36,6 +36,8 @@ def histogram(values: DataFrame, value_col: str, bins: int, measure_col: str | N
     ranges = {}
     for row in grouped.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect():
         lo, hi = row["lo"], row["hi"]
+        if lo is None:
+            continue
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
         ranges[row[measure_col] if measure_col else None] = (lo, (hi - lo) / float(bins))

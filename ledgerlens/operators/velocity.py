@@ -8,7 +8,6 @@ gathering all totals into one task, and then compared as a literal.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +51,9 @@ def velocity_threshold_approx(spark: SparkSession, ledger: DataFrame, percentile
 
 
 def _firing(ledger: DataFrame, percentile: float, min_count: int):
-    totals = sender_totals(ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    # The totals feed the threshold search and the final filter; a reliable checkpoint in the shared
+    # checkpoint folder computes them once and cuts the lineage back to the ledger scan.
+    totals = sender_totals(ledger).checkpoint(eager=True)
     threshold, _ = threshold_of(totals, percentile)
     if threshold is None:
         return totals.where(F.lit(False)), None
