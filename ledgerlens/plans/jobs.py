@@ -377,3 +377,8 @@ def takeover_cashouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.balance_consistency(_ledger(spark, tables_dir))
+
+
+def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four rules' alerts combined, without the export."""
+    return batch.all_alerts(_ledger(spark, tables_dir))

@@ -59,7 +59,8 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are bound by name, not position, so a file with its columns in
     another order reads the same.  A missing path raises.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+           .option("multiLine", True).option("escape", '"').csv(path))
     cols = []
     for c in raw.columns:
         t = LEDGER_TYPES.get(c)
@@ -67,6 +68,14 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def write_ledger_csv(ledger: DataFrame, path: str) -> None:
+    """Write a ledger as CSV with a header, keeping text exactly (padding included) and timestamps to the
+    microsecond, so ``read_ledger_csv`` reads the same rows back."""
+    (ledger.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
 def monitored(ledger: DataFrame, types=MONITORED_TYPES) -> DataFrame:
     """Ledger rows whose type equals one of ``types`` exactly; repeated rows stay repeated."""
     return ledger.where(is_monitored("type", types))
