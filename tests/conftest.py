@@ -68,7 +68,7 @@ def ledger_from_rows(spark, rows):
 
 @pytest.fixture(scope="session")
 def boundary_ledger(spark):
-    """A 25-row ledger whose alerts are derived by hand, one case per rule edge."""
+    """A 25-row ledger, made up for the tests, whose alerts are derived by hand: one case per rule edge."""
     rows = []
     for line in BOUNDARY_CSV.strip().splitlines()[1:]:
         t, s, ty, a, o, d = line.split(",")
