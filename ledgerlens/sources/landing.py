@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import as_bigint, as_double, as_flag, is_blank, is_numeric, is_whole_number
+from ledgerlens.sources.ledger import require_columns
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -37,7 +38,12 @@ def _reason() -> F.Column:
 
 
 def classify_lines(drop: DataFrame) -> DataFrame:
-    """Distinct landed lines with ``reason``: null for a valid line, else the first failing test."""
+    """Distinct landed lines with ``reason``: null for a valid line, else the first failing test.
+
+    Fields are bound by column name; a landing table without the declared
+    columns fails before any data is read.
+    """
+    require_columns(drop, LINE_KEY + PAYMENT_FIELDS)
     return drop.dropDuplicates(list(LINE_KEY)).withColumn("reason", _reason())
 
 

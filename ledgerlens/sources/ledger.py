@@ -44,7 +44,7 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     """Fail before any data is read when a required column is absent."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise MissingColumnsError(f"ledger is missing required columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"table is missing required columns: {', '.join(missing)}")
     return df
 
 
