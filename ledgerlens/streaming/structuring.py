@@ -1,13 +1,14 @@
 """Structuring alerts raised as payments arrive, per sender and fixed 72-hour bucket.
 
 Each micro-batch is reduced to partial aggregates per (sender, bucket,
-receiver) and stored under its own ``batch_id`` partition.  The partition is
-overwritten when a batch is replayed after a failure, so the stored partials
-are exactly one copy of every committed batch.  The buckets a batch touched
-are then recomputed from all their partials and their groups rewritten in the
-alert-state table (partitioned by bucket), so a late payment updates the
-bucket it belongs to, however late it is, and an alert can appear, change or
-vanish as data arrives.  Distinct receivers stay exact because partials keep
+receiver) and stored in (``bucket``, ``batch_id``) partitions.  Those
+partitions are overwritten when a batch is replayed after a failure, so the
+stored partials are exactly one copy of every committed batch.  The buckets a
+batch touched are then recomputed from all their partials, read through
+partition pruning so that a batch never lists or reads other buckets' files,
+and their groups are rewritten in the alert-state table (partitioned by
+bucket).  A late payment updates the bucket it belongs to, however late it
+is, and an alert can appear, change or vanish as data arrives.  Distinct receivers stay exact because partials keep
 the receiver key.
 """
 
@@ -65,7 +66,7 @@ class StructuringStream:
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.partials_dir))
+             .partitionBy("bucket", "batch_id").parquet(self.partials_dir))
             touched = [r["bucket"] for r in part.select("bucket").distinct().collect()]
         finally:
             part.unpersist()
