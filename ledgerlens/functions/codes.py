@@ -45,11 +45,6 @@ def label_rule(rule: Column) -> Column:
     return expr.otherwise(rule)
 
 
-def label_code_text(item: Column) -> Column:
-    """Label one item of a comma-separated rule list (already trimmed)."""
-    return label_rule(item)
-
-
 def rule_ordinal(rule: Column) -> Column:
     """1 to 4 for the known codes in reporting order, 5 for anything else."""
     expr = None

@@ -17,11 +17,9 @@ from ledgerlens.functions.money import cent_sum, money_text
 from ledgerlens.sources.ledger import scoped_payments
 
 
-def _window_text(window: int) -> str:
-    if window % 24 == 0:
-        days = window // 24
-        return f"{days} day" if days != 1 else "1 day"
-    return f"{window} hour"
+def window_text(window: int) -> str:
+    """How alert texts name the bucket length: '3 day' for 72 hours, '5 hour' otherwise."""
+    return f"{window // 24} day" if window % 24 == 0 else f"{window} hour"
 
 
 def structuring_groups(ledger: DataFrame, window: int = 72, individual_max: float = 10000) -> DataFrame:
@@ -52,7 +50,7 @@ def structuring_alerts(ledger: DataFrame, window: int = 72, individual_max: floa
         F.lit("Sender made "), F.col("transaction_count").cast("string"),
         F.lit(" sub-threshold transactions totaling $"), money_text(F.col("total_cents")),
         F.lit(" across "), F.col("unique_destinations").cast("string"),
-        F.lit(f" destinations within a {_window_text(window)} window"),
+        F.lit(f" destinations within a {window_text(window)} window"),
     )
     return fired.select(
         F.col("nameOrig").alias("account_id"),

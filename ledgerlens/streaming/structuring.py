@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import STRUCTURING
 from ledgerlens.functions.money import cents, money_text
+from ledgerlens.operators.structuring import window_text
 from ledgerlens.sources.ledger import scoped_payments
 
 
@@ -37,12 +38,11 @@ def bucket_groups(partials: DataFrame, window: int, combined_min: float, min_cou
         F.count("nameDest").alias("unique_destinations"))
     fires = ((F.col("transaction_count") >= min_count) & (F.col("total_cents") >= F.lit(combined_min))
              & (F.col("unique_destinations") > 1))
-    days = f"{window // 24} day" if window % 24 == 0 else f"{window} hour"
     details = F.concat(
         F.lit("Sender made "), F.col("transaction_count").cast("string"),
         F.lit(" sub-threshold transactions totaling $"), money_text(F.col("total_cents")),
         F.lit(" across "), F.col("unique_destinations").cast("string"),
-        F.lit(f" destinations within a {days} window"))
+        F.lit(f" destinations within a {window_text(window)} window"))
     return groups.select(
         F.col("nameOrig").alias("account_id"), F.lit(STRUCTURING).alias("rule"),
         F.col("total_cents").cast("double").alias("alert_amount"), details.alias("alert_details"),
