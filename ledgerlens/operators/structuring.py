@@ -22,6 +22,23 @@ def window_text(window: int) -> str:
     return f"{window // 24} day" if window % 24 == 0 else f"{window} hour"
 
 
+def steps_per_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every step of each group in ``groups`` (repeats kept, ascending), from ``rows`` of
+    ``nameOrig, bucket, step``.
+
+    Rows are first counted per (sender, bucket, step), a partial aggregation
+    with map-side combine, so a group gathers at most one entry per hour of
+    its bucket however many payments it has; the repeats are expanded only in
+    the output row.
+    """
+    keys = ["nameOrig", "bucket"]
+    per_step = rows.groupBy(*keys, "step").agg(F.count(F.lit(1)).alias("n"))
+    per_step = per_step.join(groups.select(*keys), keys, "left_semi")
+    gathered = per_step.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("step", "n"))).alias("p"))
+    return gathered.select(*keys, F.flatten(F.transform(
+        "p", lambda x: F.array_repeat(x["step"], x["n"].cast("int")))).alias("steps"))
+
+
 def structuring_groups(ledger: DataFrame, window: int = 72, individual_max: float = 10000) -> DataFrame:
     """Per sender and bucket: sub-threshold payment count, exact total, distinct receivers."""
     if window < 1:
@@ -65,14 +82,13 @@ def structuring_evidence(ledger: DataFrame, window: int = 72, individual_max: fl
                          combined_min: float = 10000, min_count: int = 2) -> DataFrame:
     """The groups behind the structuring alerts, with every step of the group, ascending.
 
-    The steps are gathered only for firing groups: the group totals are found
-    first and joined back to their payments, so quiet senders never build lists.
+    The steps are gathered only for firing groups, from per-hour counts, so
+    quiet senders never build lists and a busy one sends one entry per hour.
     """
     fired = _firing(structuring_groups(ledger, window, individual_max), combined_min, min_count)
     rows = (scoped_payments(ledger, "nameOrig", "step").where(F.col("amount") < individual_max)
             .select("nameOrig", F.floor(F.col("step") / window).alias("bucket"), "step"))
-    steps = (rows.join(fired.select("nameOrig", "bucket"), ["nameOrig", "bucket"], "left_semi")
-             .groupBy("nameOrig", "bucket").agg(F.sort_array(F.collect_list("step")).alias("steps")))
+    steps = steps_per_group(rows, fired)
     return fired.join(steps, ["nameOrig", "bucket"]).select(
         "nameOrig",
         F.col("bucket").cast("bigint").alias("bucket"),
@@ -88,9 +104,8 @@ def band_structuring(ledger: DataFrame, window: int = 1, min_amount: float = 900
                      max_amount: float = 10000, min_count: int = 2) -> DataFrame:
     """Prototype view: repeated payments inside a closed amount band within one bucket, with their steps.
 
-    There is no total or receiver test.  The steps of a group are gathered
-    only after the count test, from a semi-join of the payments to the
-    groups that pass it.
+    There is no total or receiver test.  The steps are gathered only for the
+    groups that pass the count test, from per-hour counts.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -100,8 +115,7 @@ def band_structuring(ledger: DataFrame, window: int = 1, min_amount: float = 900
     groups = (rows.groupBy("nameOrig", "bucket")
               .agg(F.count(F.lit(1)).alias("transaction_count"), cent_sum(F.col("amount")).alias("total_cents"))
               .where(F.col("transaction_count") >= min_count))
-    steps = (rows.join(groups.select("nameOrig", "bucket"), ["nameOrig", "bucket"], "left_semi")
-             .groupBy("nameOrig", "bucket").agg(F.sort_array(F.collect_list("step")).alias("steps")))
+    steps = steps_per_group(rows, groups)
     return groups.join(steps, ["nameOrig", "bucket"]).select(
         "nameOrig",
         F.col("bucket").cast("bigint").alias("bucket"),
