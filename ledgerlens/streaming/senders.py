@@ -4,9 +4,11 @@ Both rules depend on a sender's whole history, and velocity also on the
 whole population's threshold, which moves as payments arrive (an alert can
 be withdrawn when it rises).  Each micro-batch is folded into the stored
 sender profile: version ``N`` is written from version ``N - 1`` plus batch
-``N``, so a replayed batch rebuilds the same version and a restart resumes
-from the stored profile.  The alert table is then replaced from the new
-profile, the threshold found with the distributed exact percentile.
+``N``, into slot ``N mod 2``, so the slot it reads is never the one it
+writes.  A replayed batch rebuilds the same version, a restart resumes from
+the stored profile, and storage stays at two profiles.  The alert table is
+then replaced from the new profile, the threshold found with the
+distributed exact percentile.
 """
 
 from __future__ import annotations
@@ -20,11 +22,6 @@ from ledgerlens.functions.money import CENTS, cents, money_text
 from ledgerlens.functions.quantiles import interpolated_percentiles
 from ledgerlens.sources.ledger import scoped_payments
 
-PROFILE_DDL = ("nameOrig string, amount_count bigint, amount_cents decimal(28,2), first_step bigint, "
-               "last_step bigint, stepped_count bigint, "
-               "earliest struct<step:bigint,txn_id:bigint,amount:double>")
-
-
 def batch_profile(batch: DataFrame) -> DataFrame:
     """Per sender in one batch: the mergeable parts of the velocity and dormancy profile."""
     rows = scoped_payments(batch, "nameOrig")
@@ -89,13 +86,21 @@ class SenderStream:
         self.params = dict(percentile=percentile, min_count=min_count, min_gap=min_gap,
                            min_reactivation_amount=min_reactivation_amount)
 
-    def _profile(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.profile_dir}/v={version}")
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.profile_dir}/slot={batch_id % 2}"
+
+    def _profile(self, batch_id: int) -> DataFrame:
+        """The stored profile as of ``batch_id``; fails if the slot holds another version."""
+        stored = self.spark.read.parquet(self._slot(batch_id))
+        found = stored.select("version").limit(1).collect()
+        if found and found[0]["version"] != batch_id:
+            raise RuntimeError(f"sender profile slot holds version {found[0]['version']}, expected {batch_id}")
+        return stored.drop("version")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch_profile(batch)
         merged = fresh if batch_id == 0 else merge_profiles(self._profile(batch_id - 1).unionByName(fresh))
-        merged.write.mode("overwrite").parquet(f"{self.profile_dir}/v={batch_id}")
+        merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(self._slot(batch_id))
         profile = self._profile(batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             profile_alerts(profile, **self.params).write.mode("overwrite").parquet(self.alerts_dir)
