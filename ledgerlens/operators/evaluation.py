@@ -13,6 +13,7 @@ from ledgerlens.operators.movement import rapid_movement_alerts
 from ledgerlens.operators.structuring import structuring_alerts
 from ledgerlens.operators.velocity import velocity_alerts
 from ledgerlens.sources.ledger import monitored
+from ledgerlens.sources.workspace import fresh_folder
 
 
 def fraud_senders(ledger: DataFrame) -> DataFrame:
@@ -47,6 +48,9 @@ DEFAULT_GRID = (
     (RAPID_MOVEMENT, "max_step_gap", (1, 6, 24)),
 )
 
+# Ledger columns the four rules read.
+SWEEP_COLUMNS = ("txn_id", "step", "type", "amount", "nameOrig", "nameDest")
+
 _RULES = {
     STRUCTURING: structuring_alerts,
     VELOCITY_SPIKE: velocity_alerts,
@@ -58,9 +62,16 @@ _RULES = {
 def rule_parameter_sweep(ledger: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
     """Alert count of each rule at each grid value of one parameter, the others at their defaults.
 
-    The counts of all grid points form one union, so Spark plans them as one
-    job sharing the scans.
+    The monitored rows, pruned to the columns the rules read, are written
+    once as a Parquet table in a fresh folder under the shared checkpoint
+    folder, so the grid's many rule runs scan that narrower table (with
+    column pruning and vectorized reads) instead of the ledger.
     """
+    spark = ledger.sparkSession
+    needed = [c for c in SWEEP_COLUMNS if c in ledger.columns]
+    path = fresh_folder(spark, "sweep-input")
+    monitored(ledger).select(*needed).write.parquet(path)
+    ledger = spark.read.parquet(path)
     parts = []
     for rule, param, values in grid:
         fn = _RULES[rule]

@@ -15,6 +15,7 @@ from ledgerlens.functions.codes import VELOCITY_SPIKE, ordinal_suffix
 from ledgerlens.functions.money import cent_total
 from ledgerlens.functions.quantiles import interpolated_percentiles
 from ledgerlens.sources.ledger import scoped_payments
+from ledgerlens.sources.workspace import fresh_folder
 
 
 def sender_totals(ledger: DataFrame) -> DataFrame:
@@ -51,9 +52,13 @@ def velocity_threshold_approx(spark: SparkSession, ledger: DataFrame, percentile
 
 
 def _firing(ledger: DataFrame, percentile: float, min_count: int):
-    # The totals feed the threshold search and the final filter; a reliable checkpoint in the shared
-    # checkpoint folder computes them once and cuts the lineage back to the ledger scan.
-    totals = sender_totals(ledger).checkpoint(eager=True)
+    # The totals feed the threshold search and the final filter; writing them once as a Parquet table in
+    # the shared checkpoint folder computes them once, cuts the lineage back to the ledger scan and keeps
+    # vectorized, column-pruned reads.
+    spark = ledger.sparkSession
+    path = fresh_folder(spark, "sender-totals")
+    sender_totals(ledger).write.parquet(path)
+    totals = spark.read.parquet(path)
     threshold, _ = threshold_of(totals, percentile)
     if threshold is None:
         return totals.where(F.lit(False)), None
