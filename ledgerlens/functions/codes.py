@@ -23,7 +23,7 @@ RULE_LABELS = {
     "RAPID_MOVEMENT": "Rapid Movement",
 }
 
-# Column names and types of every alert table, in contract order.
+# Column names and types of every alert table, in their fixed order.
 ALERT_COLUMNS = ("account_id", "rule", "alert_amount", "alert_details", "transaction_count")
 ALERT_DDL = (
     "account_id STRING, rule STRING, alert_amount DOUBLE, "

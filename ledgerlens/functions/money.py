@@ -37,8 +37,8 @@ def cent_total(amount: Column) -> Column:
 def money_text(value: Column) -> Column:
     """Two decimals with one trailing zero dropped: 10000.0, 12345678.9, 50000.25.
 
-    This is how a rounded float prints in the source system, so alert texts
-    read the same; it never switches to scientific notation.
+    This is the established text form of amounts in alert details; it never
+    switches to scientific notation.
     """
     text = value.cast("decimal(30,2)").cast("string")
     return F.regexp_replace(text, "0$", "")

@@ -68,7 +68,7 @@ def balance_consistency(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame
 
     A sender row is consistent when ``oldbalanceOrg - amount = newbalanceOrig`` and a receiver row when
     ``oldbalanceDest + amount = newbalanceDest``, both within ``tolerance``.  Rows with a missing or NaN
-    amount are counted apart.  The source system's balances are often inconsistent, and in simulated
+    amount are counted apart.  The payment system's own balances are often inconsistent, and in simulated
     payment data the mismatches are a known fraud signal, so the counts are split by the fraud label.
     """
     amount = F.nanvl(F.col("amount"), F.lit(None).cast("double"))
