@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import cent_sum, cent_total
+from ledgerlens.operators.kpis import ordered_rules
 from ledgerlens.sources.ledger import monitored
 
 
@@ -25,3 +27,44 @@ def alerted_account_transactions(alerts: DataFrame, ledger: DataFrame) -> DataFr
         "account_id", F.lit("receiver").alias("role"), "txn_id", "step", "type", "amount",
         F.col("nameOrig").alias("counterparty"))
     return sent.unionByName(received)
+
+
+def alert_case_summary(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per alerted account: its alerts, and its monitored payments out and in with their counterparties.
+
+    Alert side: ``alert_count`` rows, ``total_alert_amount`` (cent-rounded
+    sum) and ``rules`` (distinct codes, reporting order).  Ledger side:
+    ``payments_sent``/``amount_sent`` as sender, ``payments_received``/
+    ``amount_received`` as receiver and ``counterparties``, the distinct
+    accounts on the other side; 0 when the account has no monitored payment.
+    Flows are first aggregated per (account, direction, counterparty), so a
+    hub account is reduced map-side before it meets the alerted accounts.
+    """
+    per_account = alerts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("alert_count"),
+        cent_total(F.col("alert_amount")).alias("total_alert_amount"),
+        ordered_rules(F.col("rule")).alias("rules"))
+    rows = monitored(ledger)
+    out = rows.where(F.col("nameOrig").isNotNull()).select(
+        F.col("nameOrig").alias("account_id"), F.lit(True).alias("outgoing"), "amount",
+        F.col("nameDest").alias("counterparty"))
+    inc = rows.where(F.col("nameDest").isNotNull()).select(
+        F.col("nameDest").alias("account_id"), F.lit(False).alias("outgoing"), "amount",
+        F.col("nameOrig").alias("counterparty"))
+    flows = (out.unionByName(inc).groupBy("account_id", "outgoing", "counterparty")
+             .agg(F.count(F.lit(1)).alias("n"), cent_sum(F.col("amount")).alias("cents"))
+             .join(per_account.select("account_id"), "account_id", "left_semi"))
+    totals = flows.groupBy("account_id").agg(
+        F.sum(F.when(F.col("outgoing"), F.col("n"))).alias("payments_sent"),
+        F.sum(F.when(F.col("outgoing"), F.col("cents"))).alias("amount_sent"),
+        F.sum(F.when(~F.col("outgoing"), F.col("n"))).alias("payments_received"),
+        F.sum(F.when(~F.col("outgoing"), F.col("cents"))).alias("amount_received"),
+        F.count_distinct("counterparty").alias("counterparties"))
+    zero = F.lit(0)
+    return per_account.join(totals, "account_id", "left").select(
+        "account_id", "alert_count", "total_alert_amount", "rules",
+        F.coalesce("payments_sent", zero).cast("bigint").alias("payments_sent"),
+        F.coalesce("amount_sent", zero).cast("double").alias("amount_sent"),
+        F.coalesce("payments_received", zero).cast("bigint").alias("payments_received"),
+        F.coalesce("amount_received", zero).cast("double").alias("amount_received"),
+        F.coalesce("counterparties", zero).cast("bigint").alias("counterparties"))

@@ -57,7 +57,7 @@ def rule_counts_zero_filled(spark: SparkSession, alerts: DataFrame) -> DataFrame
             .orderBy("rule_order").drop("rule_order"))
 
 
-def _ordered_rules(rules: F.Column) -> F.Column:
+def ordered_rules(rules: F.Column) -> F.Column:
     """Distinct codes joined with ', ': known codes in reporting order, then others by text."""
     ranked = F.array_sort(F.collect_set(F.struct(rule_ordinal(rules).alias("o"), rules.alias("r"))))
     return F.array_join(F.transform(ranked, lambda x: x["r"]), ", ")
@@ -72,7 +72,7 @@ def top_accounts(alerts: DataFrame, n: int = 10) -> DataFrame:
     per_account = alerts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         cent_total(F.col("alert_amount")).alias("total_alert_amount"),
         F.count("rule").alias("alert_count"),
-        _ordered_rules(F.col("rule")).alias("rules_triggered"),
+        ordered_rules(F.col("rule")).alias("rules_triggered"),
     )
     return per_account.orderBy(F.desc("total_alert_amount"), F.asc("account_id")).limit(n)
 
@@ -91,7 +91,7 @@ def multi_rule_accounts(alerts: DataFrame) -> DataFrame:
     known = alerts.where(F.col("account_id").isNotNull() & F.col("rule").isin(list(RULE_CODES)))
     return (known.groupBy("account_id").agg(
         F.count_distinct("rule").alias("rule_count"),
-        _ordered_rules(F.col("rule")).alias("rules"),
+        ordered_rules(F.col("rule")).alias("rules"),
         F.count(F.lit(1)).alias("alert_count"),
         cent_total(F.col("alert_amount")).alias("total_alert_amount"),
     ).where(F.col("rule_count") >= 2))

@@ -382,3 +382,7 @@ def balance_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four rules' alerts combined, without the export."""
     return batch.all_alerts(_ledger(spark, tables_dir))
+
+
+def alert_case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return casework.alert_case_summary(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
