@@ -98,14 +98,22 @@ def merge_into_ledger(ledger: DataFrame, valid: DataFrame) -> DataFrame:
 
     Landed rows have ``source = 'drop'`` and a null ``received_at``; ledger
     rows keep their values and have ``source = 'ledger'``.  Nothing is
-    trimmed, filtered or corrected.
+    trimmed, filtered or corrected.  Ledger records and landed lines form one
+    union with a rank (landed lines above ledger records, then greatest
+    ``file_name`` and ``line_no``), and one ``max_by`` per ``txn_id`` keeps
+    the winner: a single shuffle with map-side combine.
     """
-    wins = latest_restatements(valid).select(
-        *PAYMENT_FIELDS, F.lit(None).cast("timestamp").alias("received_at"), F.lit("drop").alias("source"))
-    kept = (ledger.join(wins.select("txn_id"), "txn_id", "left_anti")
-            .dropDuplicates(["txn_id"])
-            .select(*PAYMENT_FIELDS, "received_at", F.lit("ledger").alias("source")))
-    return kept.unionByName(wins)
+    carried = [c for c in PAYMENT_FIELDS if c != "txn_id"] + ["received_at", "source"]
+    from_ledger = ledger.select(
+        *PAYMENT_FIELDS, "received_at", F.lit("ledger").alias("source"),
+        F.struct(F.lit(0).alias("p"), F.lit(None).cast("string").alias("f"),
+                 F.lit(None).cast("bigint").alias("l")).alias("rank"))
+    from_drop = valid.select(
+        *PAYMENT_FIELDS, F.lit(None).cast("timestamp").alias("received_at"), F.lit("drop").alias("source"),
+        F.struct(F.lit(1).alias("p"), F.col("file_name").alias("f"), F.col("line_no").alias("l")).alias("rank"))
+    won = from_ledger.unionByName(from_drop).groupBy("txn_id").agg(
+        F.max_by(F.struct(*carried), F.col("rank")).alias("w"))
+    return won.select("txn_id", *[F.col(f"w.{c}").alias(c) for c in carried])
 
 
 def upsert_drop(spark: SparkSession, ledger: DataFrame, valid: DataFrame, path: str) -> DataFrame:
