@@ -11,7 +11,7 @@ from ledgerlens.functions.codes import DORMANT_ACTIVITY, RAPID_MOVEMENT, RULE_CO
 from ledgerlens.operators.dormancy import dormancy_alerts
 from ledgerlens.operators.movement import rapid_movement_alerts
 from ledgerlens.operators.structuring import structuring_alerts
-from ledgerlens.operators.velocity import velocity_alerts
+from ledgerlens.operators.velocity import stored_sender_totals, velocity_alerts
 from ledgerlens.sources.ledger import monitored
 from ledgerlens.sources.workspace import fresh_folder
 
@@ -72,11 +72,14 @@ def rule_parameter_sweep(ledger: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
     path = fresh_folder(spark, "sweep-input")
     monitored(ledger).select(*needed).write.parquet(path)
     ledger = spark.read.parquet(path)
+    # Every velocity grid point compares against the same sender totals.
+    shared = {VELOCITY_SPIKE: {"totals": stored_sender_totals(ledger)}} if any(
+        rule == VELOCITY_SPIKE for rule, _, _ in grid) else {}
     parts = []
     for rule, param, values in grid:
         fn = _RULES[rule]
         for v in values:
-            alerts = fn(ledger, **{param: v})
+            alerts = fn(ledger, **{param: v}, **shared.get(rule, {}))
             parts.append(alerts.agg(F.count(F.lit(1)).alias("alert_count")).select(
                 F.lit(rule).alias("rule"), F.lit(param).alias("parameter"),
                 F.lit(float(v)).alias("value"), "alert_count"))

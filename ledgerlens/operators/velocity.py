@@ -51,14 +51,21 @@ def velocity_threshold_approx(spark: SparkSession, ledger: DataFrame, percentile
     )
 
 
-def _firing(ledger: DataFrame, percentile: float, min_count: int):
-    # The totals feed the threshold search and the final filter; writing them once as a Parquet table in
-    # the shared checkpoint folder computes them once, cuts the lineage back to the ledger scan and keeps
-    # vectorized, column-pruned reads.
+def stored_sender_totals(ledger: DataFrame) -> DataFrame:
+    """Sender totals written once as a Parquet table in a fresh folder under the shared checkpoint folder.
+
+    The totals feed the threshold search and the final filter; storing them
+    computes them once, cuts the lineage back to the ledger scan and keeps
+    vectorized, column-pruned reads.
+    """
     spark = ledger.sparkSession
     path = fresh_folder(spark, "sender-totals")
     sender_totals(ledger).write.parquet(path)
-    totals = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _firing(ledger: DataFrame, percentile: float, min_count: int, totals: DataFrame | None = None):
+    totals = stored_sender_totals(ledger) if totals is None else totals
     threshold, _ = threshold_of(totals, percentile)
     if threshold is None:
         return totals.where(F.lit(False)), None
@@ -67,9 +74,13 @@ def _firing(ledger: DataFrame, percentile: float, min_count: int):
     return fired, threshold
 
 
-def velocity_evidence(ledger: DataFrame, percentile: float = 95, min_count: int = 2) -> DataFrame:
-    """Firing senders with their total, payment count and the threshold they were compared to."""
-    fired, threshold = _firing(ledger, percentile, min_count)
+def velocity_evidence(ledger: DataFrame, percentile: float = 95, min_count: int = 2,
+                      totals: DataFrame | None = None) -> DataFrame:
+    """Firing senders with their total, payment count and the threshold they were compared to.
+
+    ``totals`` may hold precomputed ``sender_totals`` of the same ledger.
+    """
+    fired, threshold = _firing(ledger, percentile, min_count, totals)
     return fired.select(
         "nameOrig", "total_amount",
         F.col("transaction_count").cast("bigint").alias("transaction_count"),
@@ -78,9 +89,14 @@ def velocity_evidence(ledger: DataFrame, percentile: float = 95, min_count: int
     )
 
 
-def velocity_alerts(ledger: DataFrame, percentile: float = 95, min_count: int = 2) -> DataFrame:
-    """One alert per firing sender, in the five-column alert layout."""
-    fired, _ = _firing(ledger, percentile, min_count)
+def velocity_alerts(ledger: DataFrame, percentile: float = 95, min_count: int = 2,
+                    totals: DataFrame | None = None) -> DataFrame:
+    """One alert per firing sender, in the five-column alert layout.
+
+    ``totals`` may hold precomputed ``sender_totals`` of the same ledger, so
+    several percentiles share one aggregation.
+    """
+    fired, _ = _firing(ledger, percentile, min_count, totals)
     details = F.concat(
         F.lit(f"Sender exceeds {ordinal_suffix(percentile)} percentile threshold across "),
         F.col("transaction_count").cast("string"), F.lit(" transactions"))

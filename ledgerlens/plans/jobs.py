@@ -152,8 +152,8 @@ def quarantine_ledger_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_ledger_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loaded, _ = landing.load_drop(spark, _drop(spark, tables_dir), fresh_folder(spark, "ledger-drop"))
-    return landing.upsert_drop(spark, _ledger(spark, tables_dir), loaded, fresh_folder(spark, "ledger-merged"))
+    valid = landing.typed_lines(landing.classify_lines(_drop(spark, tables_dir)))
+    return landing.upsert_drop(spark, _ledger(spark, tables_dir), valid, fresh_folder(spark, "ledger-merged"))
 
 
 def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
