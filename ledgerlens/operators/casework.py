@@ -68,3 +68,31 @@ def alert_case_summary(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce("payments_received", zero).cast("bigint").alias("payments_received"),
         F.coalesce("amount_received", zero).cast("double").alias("amount_received"),
         F.coalesce("counterparties", zero).cast("bigint").alias("counterparties"))
+
+
+def mule_accounts(ledger: DataFrame, min_senders: int = 3, min_receivers: int = 3,
+                  min_pass_through: float = 0.8) -> DataFrame:
+    """Money-mule pattern per account and simulated day: funds in from several senders passed on to several
+    receivers.
+
+    A day is 24 steps (``floor((step - 1) / 24) + 1``).  An account-day is
+    flagged when it received monitored payments from at least
+    ``min_senders`` distinct senders, sent to at least ``min_receivers``
+    distinct receivers, and sent at least ``min_pass_through`` of what it
+    received (cent-rounded sums).  Both sides are grouped per (account, day)
+    before they meet, and distinct counts spread a hub over its
+    counterparties first, so a busy account never lands whole in one task.
+    """
+    rows = monitored(ledger).where(F.col("step").isNotNull())
+    day = (F.floor((F.col("step") - 1) / 24) + 1).alias("day")
+    inflow = rows.where(F.col("nameDest").isNotNull()).groupBy(F.col("nameDest").alias("account_id"), day).agg(
+        F.count_distinct("nameOrig").alias("senders_in"), cent_sum(F.col("amount")).alias("cents_in"))
+    outflow = rows.where(F.col("nameOrig").isNotNull()).groupBy(F.col("nameOrig").alias("account_id"), day).agg(
+        F.count_distinct("nameDest").alias("receivers_out"), cent_sum(F.col("amount")).alias("cents_out"))
+    both = inflow.join(outflow, ["account_id", "day"])
+    ratio = F.try_divide(F.col("cents_out").cast("double"), F.col("cents_in").cast("double"))
+    return both.where((F.col("senders_in") >= min_senders) & (F.col("receivers_out") >= min_receivers)
+                      & (ratio >= min_pass_through)).select(
+        "account_id", F.col("day").cast("bigint"), F.col("senders_in").cast("bigint"),
+        F.col("cents_in").cast("double").alias("amount_in"), F.col("receivers_out").cast("bigint"),
+        F.col("cents_out").cast("double").alias("amount_out"), ratio.alias("pass_through"))

@@ -161,3 +161,27 @@ def takeover_cashouts(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
         "transfer_txn_id", "cashout_txn_id", "account_a", "account_b", "account_c", "transfer_step",
         "cashout_step", "amount",
         F.coalesce((F.col("f1") == 1) & (F.col("f2") == 1), F.lit(False)).alias("labelled_fraud"))
+
+
+def round_trips(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
+    """Round-tripping: A pays B, then B pays A back 1 to ``max_step_gap`` hours later (A and B differ).
+
+    The rapid-movement rule leaves these pairs out (C must differ from A);
+    here they are the finding.  Same binned join on (account, time bin).
+    """
+    if max_step_gap < 1:
+        raise ValueError("max_step_gap must be at least 1")
+    g = max_step_gap
+    edges = _edges(ledger).where(F.col("nameOrig") != F.col("nameDest"))
+    hop1 = edges.select(
+        F.col("txn_id").alias("txn_id_1"), F.col("step").alias("step_1"), F.col("nameOrig").alias("account_a"),
+        F.col("nameDest").alias("account_b"), F.col("amount").alias("amount_1"),
+        F.explode(F.sequence(F.floor((F.col("step") + 1) / g), F.floor((F.col("step") + g) / g))).alias("bin"))
+    hop2 = edges.select(
+        F.col("txn_id").alias("txn_id_2"), F.col("step").alias("step_2"), F.col("nameOrig").alias("back_from"),
+        F.col("nameDest").alias("back_to"), F.col("amount").alias("amount_2"), F.floor(F.col("step") / g).alias("bin"))
+    cond = ((hop1["account_b"] == hop2["back_from"]) & (hop1["account_a"] == hop2["back_to"])
+            & (hop1["bin"] == hop2["bin"]) & (hop2["step_2"] > hop1["step_1"])
+            & (hop2["step_2"] - hop1["step_1"] <= g))
+    return hop1.join(hop2, cond).select(
+        "txn_id_1", "txn_id_2", "account_a", "account_b", "step_1", "step_2", "amount_1", "amount_2")

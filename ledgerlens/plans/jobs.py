@@ -386,3 +386,11 @@ def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return casework.alert_case_summary(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.round_trips(_ledger(spark, tables_dir))
+
+
+def mule_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return casework.mule_accounts(_ledger(spark, tables_dir))

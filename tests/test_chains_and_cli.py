@@ -57,3 +57,21 @@ def test_command_line_screen_and_land(spark, tables_root, capsys):
               "--out", fresh_folder(spark, "landing"), "--merged", fresh_folder(spark, "merged")])
     out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(out) == {"loaded", "quarantined", "merged"}
+
+
+def test_round_trips_and_mules_on_made_up_payments(spark):
+    # Made-up payments: A pays B and B pays A back 5 hours later; M collects from three senders on day 1
+    # and passes 90% on to three receivers the same day.
+    rows = [(1, 10, "TRANSFER", 500.0, "A", "B"), (2, 15, "CASH_OUT", 480.0, "B", "A"),
+            (3, 16, "TRANSFER", 100.0, "A", "B"), (4, 50, "TRANSFER", 10.0, "B", "A"),
+            (10, 2, "TRANSFER", 1000.0, "S1", "M"), (11, 3, "TRANSFER", 1000.0, "S2", "M"),
+            (12, 4, "TRANSFER", 1000.0, "S3", "M"), (13, 5, "CASH_OUT", 900.0, "M", "R1"),
+            (14, 6, "CASH_OUT", 900.0, "M", "R2"), (15, 7, "TRANSFER", 900.0, "M", "R3"),
+            (16, 30, "TRANSFER", 5000.0, "S4", "M")]
+    ledger = ledger_from_rows(spark, rows)
+    trips = [(r["txn_id_1"], r["txn_id_2"]) for r in movement.round_trips(ledger).collect()]
+    assert sorted(trips) == [(1, 2)]
+    from ledgerlens.operators import casework
+    mules = casework.mule_accounts(ledger).collect()
+    assert [(r["account_id"], r["day"], r["senders_in"], r["receivers_out"], r["pass_through"]) for r in mules] == [
+        ("M", 1, 3, 3, 0.9)]
