@@ -60,8 +60,9 @@ def test_command_line_screen_and_land(spark, tables_root, capsys):
 
 
 def test_round_trips_and_mules_on_made_up_payments(spark):
-    # Made-up payments: A pays B and B pays A back 5 hours later; M collects from three senders on day 1
-    # and passes 90% on to three receivers the same day.
+    # Made-up payments: A pays B and B pays A back 5 hours later, then A pays B again an hour after that
+    # (so B to A to B is a round trip too); M collects from three senders on day 1 and passes 90% on to
+    # three receivers the same day.
     rows = [(1, 10, "TRANSFER", 500.0, "A", "B"), (2, 15, "CASH_OUT", 480.0, "B", "A"),
             (3, 16, "TRANSFER", 100.0, "A", "B"), (4, 50, "TRANSFER", 10.0, "B", "A"),
             (10, 2, "TRANSFER", 1000.0, "S1", "M"), (11, 3, "TRANSFER", 1000.0, "S2", "M"),
@@ -70,7 +71,7 @@ def test_round_trips_and_mules_on_made_up_payments(spark):
             (16, 30, "TRANSFER", 5000.0, "S4", "M")]
     ledger = ledger_from_rows(spark, rows)
     trips = [(r["txn_id_1"], r["txn_id_2"]) for r in movement.round_trips(ledger).collect()]
-    assert sorted(trips) == [(1, 2)]
+    assert sorted(trips) == [(1, 2), (2, 3)]
     from ledgerlens.operators import casework
     mules = casework.mule_accounts(ledger).collect()
     assert [(r["account_id"], r["day"], r["senders_in"], r["receivers_out"], r["pass_through"]) for r in mules] == [
