@@ -96,3 +96,39 @@ def test_nulls_nan_and_ties(spark):
     assert [(r["account_id"], r["alert_amount"], r["transaction_count"]) for r in dorm] == [("T1", 60000.0, 2)]
     struct = batch.all_alerts(led).where(F.col("rule") == "STRUCTURING").collect()
     assert struct == []
+
+
+def test_negative_steps_floor_into_their_own_bucket(spark):
+    # Made-up payments at hours -1 and 0: floor(-1 / 72) is -1, so they never share a bucket.
+    rows = [(1, -1, "TRANSFER", 6000.0, "N1", "D1"), (2, 0, "TRANSFER", 6000.0, "N1", "D2"),
+            (3, -2, "TRANSFER", 6000.0, "N2", "D1"), (4, -1, "TRANSFER", 6000.0, "N2", "D2")]
+    from ledgerlens.operators import structuring
+    ev = structuring.structuring_evidence(ledger_from_rows(spark, rows)).collect()
+    assert [(r["nameOrig"], r["bucket"], r["steps"]) for r in ev] == [("N2", -1, [-2, -1])]
+
+
+def test_self_payment_is_a_first_hop(spark):
+    # Made-up: A pays itself, then pays C; the pair counts because C differs from A.
+    rows = [(1, 1, "TRANSFER", 10.0, "A", "A"), (2, 2, "TRANSFER", 11.0, "A", "C")]
+    from ledgerlens.operators import movement
+    pairs = [(r["txn_id_1"], r["txn_id_2"]) for r in movement.chain_evidence(ledger_from_rows(spark, rows)).collect()]
+    assert pairs == [(1, 2)]
+
+
+def test_single_sender_threshold_is_its_total(spark):
+    rows = [(1, 1, "TRANSFER", 10.0, "A", "B"), (2, 2, "CASH_OUT", 5.5, "A", "C")]
+    row = velocity.velocity_threshold(spark, ledger_from_rows(spark, rows)).first()
+    assert (row["threshold"], row["senders"]) == (15.5, 1)
+    assert [r["account_id"] for r in velocity.velocity_alerts(ledger_from_rows(spark, rows)).collect()] == ["A"]
+
+
+def test_empty_tables_round_trip(spark):
+    from ledgerlens.sources.alerts_csv import read_alerts_csv, write_alerts_csv
+    from ledgerlens.sources.workspace import fresh_folder
+    empty = ledger_from_rows(spark, [])
+    alerts = batch.all_alerts(empty)
+    path = fresh_folder(spark, "alerts-export")
+    assert batch.alert_run(spark, empty, path).count() == 0
+    write_alerts_csv(alerts, path)
+    assert read_alerts_csv(spark, path).count() == 0
+    assert batch.ingest_ledger(spark, empty, fresh_folder(spark, "transactions")).count() == 0
