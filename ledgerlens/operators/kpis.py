@@ -51,6 +51,7 @@ def rule_counts_zero_filled(spark: SparkSession, alerts: DataFrame) -> DataFrame
         "rule string, label string, rule_order int")
     counts = (alerts.where(F.col("rule").isin(list(RULE_CODES))).groupBy("rule")
               .agg(F.count("account_id").alias("alert_count")))
+    # At most one count per known rule code, so the broadcast side is bounded.
     return (known.join(F.broadcast(counts), "rule", "left")
             .select("rule", "label", F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count"),
                     "rule_order")
