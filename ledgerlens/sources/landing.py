@@ -16,8 +16,6 @@ from ledgerlens.sources.ledger import require_columns
 
 LINE_KEY = ("file_name", "line_no")
 
-# Reasons a line is set aside, in the order they are tested.
-REJECT_REASONS = ("bad_txn_id", "bad_step", "bad_amount", "missing_type", "missing_sender", "missing_receiver")
 
 # Fields taken from a line into the ledger, in ledger order.
 PAYMENT_FIELDS = ("txn_id", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
@@ -27,14 +25,25 @@ PAYMENT_FIELDS = ("txn_id", "step", "type", "amount", "nameOrig", "oldbalanceOrg
 AUDITED_FIELDS = ("step", "type", "amount", "nameOrig", "nameDest")
 
 
+# Reasons a line is set aside, in the order they are tested, each with the test that fails.
+_FAILING = {
+    "bad_txn_id": lambda: ~is_whole_number(F.col("txn_id")),
+    "bad_step": lambda: ~is_whole_number(F.col("step")),
+    "bad_amount": lambda: ~is_numeric(F.col("amount")),
+    "missing_type": lambda: is_blank(F.col("type")),
+    "missing_sender": lambda: is_blank(F.col("nameOrig")),
+    "missing_receiver": lambda: is_blank(F.col("nameDest")),
+}
+REJECT_REASONS = tuple(_FAILING)
+
+
 def _reason() -> F.Column:
-    f = F.col
-    return (F.when(~is_whole_number(f("txn_id")), F.lit("bad_txn_id"))
-            .when(~is_whole_number(f("step")), F.lit("bad_step"))
-            .when(~is_numeric(f("amount")), F.lit("bad_amount"))
-            .when(is_blank(f("type")), F.lit("missing_type"))
-            .when(is_blank(f("nameOrig")), F.lit("missing_sender"))
-            .when(is_blank(f("nameDest")), F.lit("missing_receiver")))
+    """The first failing test's reason, null for a valid line."""
+    expr = None
+    for reason in REJECT_REASONS:
+        fails = _FAILING[reason]()
+        expr = F.when(fails, F.lit(reason)) if expr is None else expr.when(fails, F.lit(reason))
+    return expr
 
 
 def classify_lines(drop: DataFrame) -> DataFrame:
