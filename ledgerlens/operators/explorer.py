@@ -62,8 +62,10 @@ def explore_alerts(alerts: DataFrame, rule_label: str = ALL_RULES, lo: float | N
     if lo is not None or hi is not None:
         out = alerts_in_amount_range(out, lo, hi)
     out = search_accounts(out, search, literal)
+    # Ties may come back in any order; the trailing keys let range partitioning split a run of equal
+    # amounts across tasks instead of sorting it in one.
     return out.select("account_id", "rule", "alert_amount", "transaction_count", "alert_details").orderBy(
-        F.desc_nulls_last("alert_amount"))
+        F.desc_nulls_last("alert_amount"), "account_id", "rule", "transaction_count", "alert_details")
 
 
 def explorer_rule_counts(alerts: DataFrame, rule_label: str = ALL_RULES, lo: float | None = None,

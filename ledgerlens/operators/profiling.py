@@ -260,7 +260,8 @@ def repeat_sender_transactions(ledger: DataFrame, threshold: float = 10000) -> D
     repeaters = rows.groupBy("nameOrig").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
     return (rows.join(repeaters.select("nameOrig"), "nameOrig", "left_semi")
             .select("step", "nameOrig", "nameDest", "amount", "type")
-            .orderBy("nameOrig", F.asc_nulls_last("step")))
+            # The trailing keys only split runs of equal (sender, hour) keys across sort tasks.
+            .orderBy("nameOrig", F.asc_nulls_last("step"), "nameDest", "amount", "type"))
 
 
 def distinct_senders_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
