@@ -34,9 +34,11 @@ def main(argv=None) -> None:
     land.add_argument("--ledger", required=True, help="ledger Parquet path")
     land.add_argument("--out", required=True, help="folder for the loaded and quarantined lines")
     land.add_argument("--merged", required=True, help="where to write the merged ledger")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ledgerlens-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"ledgerlens-{args.command}")
+             .config("spark.ui.enabled", "true" if args.spark_ui else "false").getOrCreate())
     if args.command == "screen":
         counts = batch.screening_run(spark, spark.read.parquet(args.ledger), args.transactions, args.alerts)
         for row in counts.collect():
