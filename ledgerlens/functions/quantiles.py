@@ -69,7 +69,11 @@ def order_statistics(values: DataFrame, col: str, ranks, buckets: int = 4096,
                     found.update({k: inside[local] for k, local in targets.items()})
             if not still_open:
                 break
-            open_ranges = _refine(data, still_open, buckets)
+            refined = _refine(data, still_open, buckets)
+            before = {(lo, hi, cnt) for lo, hi, cnt, _ in still_open}
+            if all((lo, hi, cnt) in before for lo, hi, cnt, _ in refined):
+                raise ArithmeticError("quantile search made no progress; the values are not finite numbers")
+            open_ranges = refined
         return found, n
     finally:
         data.unpersist()
@@ -81,7 +85,9 @@ def _refine(data: DataFrame, ranges, buckets: int):
     pos = None
     for i, (lo, hi, _, _) in enumerate(ranges):
         inside = F.col("v").between(lo, hi)
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(hi - lo) * buckets), F.lit(buckets - 1))
+        # Halved operands keep hi - lo finite for any pair of finite doubles.
+        width = hi / 2 - lo / 2
+        b = F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets), F.lit(buckets - 1))
         which = F.when(inside, F.lit(i)) if which is None else which.when(inside, F.lit(i))
         pos = F.when(inside, b) if pos is None else pos.when(inside, b)
     hist = (data.select(which.alias("r"), pos.alias("b"), "v").where(F.col("r").isNotNull())

@@ -120,3 +120,14 @@ def test_percentiles_match_numpy_with_a_hot_value(spark):
     assert n == len(values)
     for p, v in got.items():
         assert v == pytest.approx(np.percentile(values, p), rel=1e-12)
+
+
+def test_order_statistics_with_extreme_and_close_values(spark):
+    # Made-up values spanning the whole double range plus a cluster of near-equal ones.
+    values = [-1e308, 1e308, 0.0, -0.5, 1e15, 1e15 + 0.25, 1e15 + 0.5] + [3.0] * 50 + [float(i) for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    ranks = [0, 1, 2, 2500, len(values) - 3, len(values) - 2, len(values) - 1]
+    got, n = order_statistics(df, "v", ranks, buckets=16, collect_limit=8)
+    assert n == len(values)
+    assert got == {k: ordered[k] for k in ranks}
