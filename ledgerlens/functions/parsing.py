@@ -26,7 +26,7 @@ def as_double(field: Column) -> Column:
 
 
 def _as_wide_decimal(field: Column) -> Column:
-    return F.when(is_numeric(field), F.trim(field).try_cast("decimal(38,6)"))
+    return F.when(is_numeric(field), F.trim(field).try_cast("decimal(38,18)"))
 
 
 def is_whole_number(field: Column) -> Column:

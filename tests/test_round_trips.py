@@ -112,3 +112,11 @@ def test_upsert_is_idempotent_and_unique(spark, tables_root):
     again = landing.upsert_drop(spark, merged.drop("source"), valid, fresh_folder(spark, "ledger-merged"))
     strip = ["txn_id", "step", "type", "amount", "nameOrig", "nameDest"]
     assert bag(again.select(*strip)) == bag(merged.select(*strip))
+
+
+def test_whole_number_detects_small_fractions(spark):
+    from ledgerlens.functions.parsing import as_bigint, is_whole_number
+    # Made-up raw fields.
+    df = spark.createDataFrame([("12.0",), ("12.0000001",), ("1.2E1",), ("-3",), ("9223372036854775808",)], "f string")
+    got = [(r[0], r[1]) for r in df.select(is_whole_number(df["f"]), as_bigint(df["f"])).collect()]
+    assert got == [(True, 12), (False, None), (True, 12), (True, -3), (False, None)]
