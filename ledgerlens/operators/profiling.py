@@ -139,7 +139,7 @@ def sender_velocity_stats(spark: SparkSession, ledger: DataFrame) -> DataFrame:
         aggs = []
         for m in VELOCITY_MEASURES:
             c = F.col(m).cast("double")
-            aggs += [F.count(c).alias(f"{m}_n"), F.avg(c).alias(f"{m}_mean"),
+            aggs += [F.count(c).alias(f"{m}_n"), exact_mean(c).alias(f"{m}_mean"),
                      F.stddev_samp(c).alias(f"{m}_std"), F.min(c).alias(f"{m}_min"), F.max(c).alias(f"{m}_max")]
         moments = sv.agg(*aggs).first()
         rows = []
@@ -176,8 +176,16 @@ def sender_velocity_histograms(ledger: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(long, "value", bins, measure_col="measure")
 
 
+def exact_mean(x: F.Column) -> F.Column:
+    """Mean of the non-null values summed as a wide decimal, so it does not depend on row order."""
+    return F.try_divide(F.sum(x.try_cast("decimal(38,10)")), F.count(x)).cast("double")
+
+
 def sender_activity(ledger: DataFrame) -> DataFrame:
-    """Per sender: first and last hour, payment count, earliest amount, mean opening balance, span."""
+    """Per sender: first and last hour, payment count, earliest amount, mean opening balance, span.
+
+    The mean balance is exact to ten decimals (a decimal sum), so it does not change with partitioning.
+    """
     rows = scoped_payments(ledger, "nameOrig").withColumn("oldbalanceOrg", clean_amount(F.col("oldbalanceOrg")))
     first = earliest_amount(F.when(F.col("step").isNotNull(), F.col("amount")), "step", "txn_id")
     return rows.groupBy("nameOrig").agg(
@@ -185,7 +193,7 @@ def sender_activity(ledger: DataFrame) -> DataFrame:
         F.max("step").alias("last_step"),
         F.count("amount").alias("tx_count"),
         first.alias("first_amount"),
-        F.avg("oldbalanceOrg").alias("avg_balance"),
+        exact_mean(F.col("oldbalanceOrg")).alias("avg_balance"),
     ).withColumn("step_span", F.col("last_step") - F.col("first_step"))
 
 

@@ -19,6 +19,8 @@ from conftest import ledger_from_rows
 
 
 def _same_nan(v):
+    if isinstance(v, list):
+        return tuple(_same_nan(x) for x in v)
     return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
 
@@ -131,3 +133,19 @@ def test_order_statistics_with_extreme_and_close_values(spark):
     got, n = order_statistics(df, "v", ranks, buckets=16, collect_limit=8)
     assert n == len(values)
     assert got == {k: ordered[k] for k in ranks}
+
+
+INVARIANT = ["structuring_evidence", "band_structuring", "velocity_evidence", "dormancy_evidence", "chain_evidence",
+             "multi_hop_chains", "idle_gap_reactivation", "rolling_structuring", "takeover_cashouts",
+             "sender_activity", "sender_velocity", "duplicate_deliveries", "excluded_type_variants",
+             "late_arrival_profile", "mule_accounts", "amount_histogram", "band_summary"]
+
+
+@pytest.mark.parametrize("name", INVARIANT)
+def test_results_ignore_row_order_and_partitioning(spark, tables_root, name):
+    from ledgerlens.operators import casework, dormancy, extensions, movement, profiling, quality, velocity
+    modules = [structuring, velocity, dormancy, movement, extensions, profiling, quality, casework]
+    fn = next(getattr(m, name) for m in modules if hasattr(m, name))
+    ledger = jobs.table(spark, f"{tables_root}/odd", "ledger")
+    shuffled = ledger.repartition(13, F.rand(seed=11)).sortWithinPartitions(F.rand(seed=5))
+    assert bag(fn(shuffled)) == bag(fn(ledger))
