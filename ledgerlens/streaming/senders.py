@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import DORMANT_ACTIVITY, VELOCITY_SPIKE, ordinal_suffix
+from ledgerlens.functions.codes import ALERT_DDL, DORMANT_ACTIVITY, VELOCITY_SPIKE, ordinal_suffix
 from ledgerlens.functions.money import CENTS, cents, money_text
 from ledgerlens.functions.quantiles import interpolated_percentiles
 from ledgerlens.sources.ledger import scoped_payments
@@ -113,5 +114,8 @@ class SenderStream:
         return writer.start()
 
     def alerts(self) -> DataFrame:
-        """The current velocity and dormancy alerts."""
-        return self.spark.read.parquet(self.alerts_dir)
+        """The current velocity and dormancy alerts; empty before the first micro-batch."""
+        try:
+            return self.spark.read.parquet(self.alerts_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], ALERT_DDL)

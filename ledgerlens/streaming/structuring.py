@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import STRUCTURING
+from ledgerlens.functions.codes import ALERT_COLUMNS, ALERT_DDL, STRUCTURING
 from ledgerlens.functions.money import cents, money_text
 from ledgerlens.operators.structuring import window_text
 from ledgerlens.sources.ledger import scoped_payments
@@ -83,6 +84,9 @@ class StructuringStream:
         return writer.start()
 
     def alerts(self) -> DataFrame:
-        """The current structuring alerts."""
-        return (self.spark.read.parquet(self.groups_dir).where(F.col("fires"))
-                .select("account_id", "rule", "alert_amount", "alert_details", "transaction_count"))
+        """The current structuring alerts; empty before any micro-batch has produced a group."""
+        try:
+            groups = self.spark.read.parquet(self.groups_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], ALERT_DDL)
+        return groups.where(F.col("fires")).select(*ALERT_COLUMNS)

@@ -67,3 +67,11 @@ def test_stream_rules_and_counts(spark, ledger):
     expected = Counter(r["rule"] for r in movement.rapid_movement_alerts(ledger).collect())
     assert counts["RAPID_MOVEMENT"] == expected["RAPID_MOVEMENT"]
     assert list(counts) == ["STRUCTURING", "VELOCITY_SPIKE", "DORMANT_ACTIVITY", "RAPID_MOVEMENT"]
+
+
+def test_stream_alerts_are_empty_before_any_state(spark):
+    work = fresh_folder(spark, "stream-test")
+    assert StructuringStream(spark, f"{work}/a").alerts().count() == 0
+    assert SenderStream(spark, f"{work}/b").alerts().count() == 0
+    assert StructuringStream(spark, f"{work}/a").alerts().columns == [
+        "account_id", "rule", "alert_amount", "alert_details", "transaction_count"]
