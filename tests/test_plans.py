@@ -8,7 +8,8 @@ PLAN_QUERIES = ["structuring_alerts", "dormancy_alerts", "rapid_movement_alerts"
                 "multi_hop_chains", "rolling_structuring", "idle_gap_reactivation", "sender_activity",
                 "amount_histogram", "top_accounts", "alerted_account_transactions", "upsert_ledger_drop",
                 "restatement_audit", "duplicate_deliveries", "intermediary_hubs", "peer_baseline_outliers",
-                "alert_case_summary", "takeover_cashouts", "balance_consistency", "rule_fraud_precision"]
+                "alert_case_summary", "takeover_cashouts", "balance_consistency", "rule_fraud_precision",
+                "mule_accounts", "round_trips", "explore_alerts", "repeat_sender_transactions"]
 
 
 def plan_text(df):
