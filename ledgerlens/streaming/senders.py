@@ -23,6 +23,7 @@ from ledgerlens.functions.money import CENTS, cents, money_text
 from ledgerlens.functions.quantiles import interpolated_percentiles
 from ledgerlens.sources.ledger import scoped_payments
 
+
 def batch_profile(batch: DataFrame) -> DataFrame:
     """Per sender in one batch: the mergeable parts of the velocity and dormancy profile."""
     rows = scoped_payments(batch, "nameOrig")
