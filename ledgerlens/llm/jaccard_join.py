@@ -50,7 +50,7 @@ def set_hash(hashed: np.ndarray) -> int:
 
 
 def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``node`` (hash of its set), ``cells`` and ``short`` (shingles whose lists are merged)."""
+    """Per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (hash of its set), ``cells`` and ``short`` (shingles whose lists are merged)."""
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.int64), *(frequency_bucket(document_sets(part, size)[0]) for part in batches.slices(iter([batch])))])
 
@@ -68,9 +68,9 @@ def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 nodes.append(set_hash(own))
                 cells.append(np.minimum(np.bincount((own & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 32767).astype(np.int16))
                 short.append(own[np.argsort(often[start:stop], kind="stable")[:n - required + 1 if n else 0]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(nodes, pa.int64()), pa.array(cells, pa.list_(pa.int16())), pa.array(short, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "cells", "short"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(bounds), pa.int64()), pa.array(nodes, pa.int64()), pa.array(cells, pa.list_(pa.int16())), pa.array(short, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "node", "cells", "short"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, cells array<smallint>, short array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, cells array<smallint>, short array<bigint>")
 
 
 def may_link(n: Column, other_n: Column, cells: Column, other_cells: Column, percent: int) -> Column:
@@ -115,11 +115,14 @@ def links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFra
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least id reachable over links of at least ``percent`` similarity.
 
+    ``text_hash`` (``xxhash64`` of the text) and ``group`` tell apart rows and components without ids.
+
     A text with fewer than ``size`` words has its word sequence as its only shingle.
     Null texts and texts without words have no shingle and link with nothing.  Repeated
     rows and ids are kept; a null id can be linked but is never a component's id unless
     all its members have null ids.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     summary = stored(summaries(docs, size, percent), "summaries")
     nodes = summary.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("cells").alias("cells"), F.first("short").alias("short"))
     nodes = stored(nodes, "nodes")
@@ -145,6 +148,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ids = summary.groupBy("node").agg(F.min("doc_id").alias("least"))
     rooted = ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("node", "component_id")
+    named = rooted.join(least, "root").select("node", "component_id", F.col("root").alias("group"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return summary.select("doc_id", "n_shingles", "node").join(named, "node").select("doc_id", "n_shingles", own.alias("component_id"))
+    return summary.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node").select("doc_id", "n_shingles", own.alias("component_id"), "text_hash", "group")
+
+
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near duplicates: of each group the text with the least id stays.
+
+    Texts without words are no duplicates and all stay; rows that repeat id and text stay once.
+    """
+    groups = similar_groups(docs, size, percent)
+    first = groups.where("n_shingles > 0").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    chosen = first.select("first.doc_id", "first.text_hash").union(groups.where("n_shingles = 0").select("doc_id", "text_hash")).distinct()
+    keyed = docs.withColumn("text_hash", F.xxhash64("text")).alias("docs")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id")) & (F.col("docs.text_hash") == F.col("chosen.text_hash"))
+    return keyed.join(chosen.alias("chosen"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(*(F.col(f"`{c}`") for c in docs.columns))
