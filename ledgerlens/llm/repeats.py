@@ -30,6 +30,10 @@ from ledgerlens.llm.components import stored
 LENGTH, GRAM = 100, 16
 #: Text bytes of a block, and blocks whose runs one part holds on average.
 BLOCK_BYTES, PART_BLOCKS = 2 << 20, 8
+#: Most bytes of marks or spans that are sent to every task.
+MOST_SENT = 64 << 20
+#: Bytes of runs whose suffixes are sorted together, unless runs of one anchor have more.
+SORT_BYTES = 2 << 20
 
 #: Columns of the blocks; ``rest`` holds the texts' other columns.
 TEXTS = ["block", "ids", "no_id", "bounds", "data"]
@@ -119,6 +123,16 @@ def to_blocks(docs: DataFrame) -> DataFrame:
     return stored(docs.mapInArrow(run, types), "blocks")
 
 
+def with_found(blocks: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
+    """``blocks`` with what was found for each of them.
+
+    While that is at most :data:`MOST_SENT` bytes, every task gets all of it and the texts stay where they are.
+    """
+    total = found.agg(F.sum(F.length(column) + 16)).first()[0] or 0
+    found = found.groupBy("block").agg(F.collect_list(F.struct(*(c for c in found.columns if c != "block"))).alias("found"))
+    return blocks.join(F.broadcast(found) if total <= MOST_SENT else found, "block", how)
+
+
 def block_rows(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Text, np.ndarray]]:
     """Each block's row, its texts and their order."""
     for batch in batch_iter:
@@ -177,8 +191,7 @@ def shared_runs(blocks: DataFrame, marks: DataFrame, length: int, parts: int) ->
                     "part": [part], "block": [row["block"].as_py()], "owner": [owner[at].tobytes()], "start": [runs.start[at].tobytes()],
                     "size": [sizes.tobytes()], "anchor": [runs.anchor[at].tobytes()], "data": [text.data[batches.ragged(runs.start[at], sizes)].tobytes()]})
 
-    found = marks.groupBy("block").agg(F.collect_list(F.struct("part", "marks")).alias("found"))
-    return blocks.join(found, "block").mapInArrow(find, "part bigint, block bigint, owner binary, start binary, size binary, anchor binary, data binary")
+    return with_found(blocks, marks, "marks", "inner").mapInArrow(find, "part bigint, block bigint, owner binary, start binary, size binary, anchor binary, data binary")
 
 
 def suffix_array(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -189,24 +202,25 @@ def suffix_array(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     n = len(data)
     last = np.repeat(bounds[1:] - 1, np.diff(bounds))
     # Seven symbols in one number; from the separator on they are 0, below every byte.
+    symbols = np.append(data.astype(np.int64) + 1, np.zeros(7, np.int64))
     key, place = np.zeros(n, np.int64), np.arange(n)
     for step in range(7):
-        at = place + step
-        key = key << 9 | np.where(at < last, data[np.minimum(at, n - 1)].astype(np.int64) + 1, 0)
-    order = np.argsort(key, kind="stable")
+        key = key << 9 | np.where(place + step < last, symbols[step:n + step], 0)
+    order = np.argsort(key)
     first = np.ones(n, bool)
-    first[1:] = (key[order[1:]] != key[order[:-1]]) | (key[order[1:]] & 511 == 0)
+    first[1:] = key[order[1:]] != key[order[:-1]]
     step = 7
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(first, place, 0))
     while not first.all():
-        # Only suffixes that are still tied are sorted again, by what follows.
+        # Only suffixes that are still tied are sorted again, by what follows; whole ends by their place.
         tied = np.flatnonzero(~first | np.append(~first[1:], False))
         suffix = order[tied]
-        group, following = rank[suffix], rank[suffix + step]
-        by = np.lexsort((following, group))
-        order[tied], group, following = suffix[by], group[by], following[by]
-        first[tied[1:]] = (group[1:] != group[:-1]) | (following[1:] != following[:-1])
+        ended = suffix + step > last[suffix]
+        pair = rank[suffix] * n + np.where(ended, suffix, rank[np.minimum(suffix + step, n - 1)])
+        by = np.argsort(pair)
+        order[tied], pair = suffix[by], pair[by]
+        first[tied[1:]] = pair[1:] != pair[:-1]
         rank[order[tied]] = np.maximum.accumulate(np.where(first[tied], tied, 0))
         step *= 2
     return order
@@ -227,18 +241,38 @@ def long_prefixes(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     same = np.zeros(len(order), bool)
     same[1:] = (data[order[1:]] == data[order[:-1]]) & ~ends[order[1:]] & ~ends[order[:-1]]
     closed = ~same
-    active = np.flatnonzero(same)
-    low, high = rank[order[active - 1] + 1], rank[order[active] + 1]
+    before = rank[order - 1]
+    # Most neighbours also follow each other without their first byte; only the others span several ranks.
+    wide = np.flatnonzero(same)
+    low, high = rank[order[wide - 1] + 1], rank[order[wide] + 1]
+    wide, low, high = wide[high - low > 1], low[high - low > 1], high[high - low > 1]
+    front = np.flatnonzero(closed)
     for _ in range(length - 1):
-        count = np.cumsum(closed)
-        split = count[high] > count[low]
-        if not split.any():
+        still = ~closed[wide]
+        wide, low, high = wide[still], low[still], high[still]
+        split = wide[np.searchsorted(front, high, "right") > np.searchsorted(front, low, "right")]
+        extended = before[front]
+        extended = extended[~closed[extended]]
+        closed[extended] = True
+        front = np.sort(np.concatenate([extended, split[~closed[split]]]))
+        if not len(front):
             break
-        closed[active[split]] = True
-        active, low, high = active[~split], low[~split], high[~split]
+        closed[front] = True
     return order, ~closed
 
 
+def later_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of the strings that also start earlier, as ranges (string, first, stop)."""
+    order, deep = long_prefixes(data, bounds, length)
+    groups = np.flatnonzero(~deep)
+    least = np.minimum.reduceat(order, groups)
+    later = np.sort(order[order != np.repeat(least, np.diff(np.append(groups, len(order))))])
+    string = np.searchsorted(bounds, later, "right") - 1
+    heads = np.flatnonzero((np.diff(later, prepend=-2) != 1) | (np.diff(string, prepend=-1) != 0))
+    tails = np.append(heads[1:], len(later))[:len(heads)] - 1
+    return string[heads], later[heads] - bounds[string[heads]], later[tails] - bounds[string[heads]] + 1
+
+
 def repeats_in_part(table: pa.Table, length: int) -> pa.Table:
     """Windows of a part's runs that also start earlier, as ranges per block."""
     column = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
@@ -257,20 +291,15 @@ def repeats_in_part(table: pa.Table, length: int) -> pa.Table:
     left = by[earliest]
     _, place, count = np.unique(anchor[left], return_inverse=True, return_counts=True)
     left = left[count[place] > 1]
-    if len(left):
-        bounds = np.append(0, np.cumsum(size[left] + 1))
+    total = np.cumsum(np.bincount(np.unique(anchor[left], return_inverse=True)[1], size[left]))
+    batch = (total // SORT_BYTES)[np.unique(anchor[left], return_inverse=True)[1]] if len(left) else left
+    for number in np.unique(batch):
+        own = left[batch == number]
+        bounds = np.append(0, np.cumsum(size[own] + 1))
         joined = np.zeros(bounds[-1], np.uint8)
-        joined[batches.ragged(bounds[:-1], size[left])] = data[batches.ragged(begin[left], size[left])]
-        order, deep = long_prefixes(joined, bounds, length)
-        groups = np.flatnonzero(~deep)
-        least = np.minimum.reduceat(order, groups)
-        repeated = np.sort(order[order != np.repeat(least, np.diff(np.append(groups, len(order))))])
-        owner_run = np.searchsorted(bounds, repeated, "right") - 1
-        own = left[owner_run]
-        at = start[own] + repeated - bounds[owner_run]
-        heads = np.flatnonzero(np.append(True, (np.diff(repeated) != 1) | (np.diff(owner_run) != 0))) if len(at) else np.zeros(0, np.int64)
-        tails = np.append(heads[1:], len(at)) - 1 if len(at) else heads
-        spans.append((block[own[heads]], at[heads], at[tails] + 1))
+        joined[batches.ragged(bounds[:-1], size[own])] = data[batches.ragged(begin[own], size[own])]
+        run, first, stop = later_windows(joined, bounds, length)
+        spans.append((block[own[run]], start[own[run]] + first, start[own[run]] + stop))
     where, first, stop = (np.concatenate(x) for x in zip(*spans))
     by = np.argsort(where, kind="stable")
     cuts = np.flatnonzero(np.append(True, np.diff(where[by]) != 0)) if len(by) else by
@@ -296,13 +325,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marks = stored(repeated_anchors(blocks, length, parts), "marks")
     runs = shared_runs(blocks, marks, length, parts)
     spans = stored(runs.groupBy("part").applyInArrow(lambda table: repeats_in_part(table, length), "block bigint, spans binary"), "spans")
-    found = spans.groupBy("block").agg(F.collect_list("spans").alias("found"))
 
     def cut(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, order in block_rows(batch_iter):
             runs = anchored_runs(text, length)
             again = ~unseen(runs, text, order)
-            other = np.frombuffer(b"".join(row["found"].as_py() or []), np.int32).reshape(-1, 2)
+            other = np.frombuffer(b"".join(f["spans"] for f in row["found"].as_py() or []), np.int32).reshape(-1, 2)
             change = np.zeros(len(text.data) + 1, np.int64)
             np.add.at(change, np.concatenate([runs.start[again], other[:, 0]]), 1)
             np.add.at(change, np.concatenate([runs.stop[again], other[:, 1]]) + length - 1, -1)
@@ -317,7 +345,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     others = [c for c in docs.columns if c != "text"]
     types = [columns(docs.drop("text")).replace("`: ", "` "), *(f"{n} {t}" for n, t in RESULTS.items())]
-    return whole.join(found, "block", "left").mapInArrow(cut, ", ".join(types))
+    return with_found(whole, spans, "spans", "left").mapInArrow(cut, ", ".join(types))
 
 
 def kept_text(rows: DataFrame) -> DataFrame:

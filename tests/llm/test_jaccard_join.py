@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from ledgerlens.llm import jaccard_join
+from text_rows import docs, nothing
 
 
 def by_definition(rows, size, percent):

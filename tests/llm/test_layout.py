@@ -5,6 +5,7 @@ import numpy as np
 
 from ledgerlens.llm import fingerprints, sharding
 from ledgerlens.sources.workspace import fresh_folder
+from text_rows import docs, nothing
 
 
 def test_curve_visits_every_cell_by_single_steps():

@@ -1,6 +1,7 @@
 import re
 
 from ledgerlens.llm import privacy
+from text_rows import docs, nothing
 
 KEY = b"a key made up for the tests"
 #: Personal data and secrets invented for the tests.

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import repeats
+from text_rows import docs, nothing
 
 
 def by_definition(rows, length):

@@ -5,13 +5,9 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import quality, toxicity
+from text_rows import docs, nothing, prose
 
 
-def prose(seed: int, words: int) -> str:
-    """Invented words, alike for the same seed."""
-    pick = random.Random(seed)
-    return " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 7))) for _ in range(words))
-
 
 @pytest.fixture(scope="module")
 def labelled(spark):

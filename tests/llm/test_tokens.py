@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.llm import byte_bpe, packing, rans, token_files
 from ledgerlens.sources.workspace import fresh_folder
+from text_rows import docs, nothing, tokenizers
 
 
 def expected_ids(rows, folder, end):
