@@ -3,7 +3,7 @@
 Amounts arrive as binary doubles.  Summing doubles on Spark depends on the
 order in which partitions combine, which can flip a ``>=`` test at a
 threshold, so every sum is taken over amounts rounded to cents as
-``DECIMAL(18,2)`` and is exact whatever the partitioning.
+``DECIMAL(28,2)`` and is exact whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(28,2)"
 
 
 def clean_amount(amount: Column) -> Column:
@@ -20,8 +20,8 @@ def clean_amount(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """The amount rounded to cents as an exact decimal; null for null, NaN or out-of-range values."""
-    return clean_amount(amount).try_cast(CENTS)
+    """The amount rounded to cents as an exact decimal; null for null or NaN; an amount that does not fit raises."""
+    return clean_amount(amount).cast(CENTS)
 
 
 def cent_sum(amount: Column) -> Column:

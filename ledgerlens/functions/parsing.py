@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A plain number with a digit other than 0 after the point.
+FRACTION_PATTERN = r"^[^eE]*\.[0-9]*[1-9][0-9]*\z"
 
 
 def is_numeric(field: Column) -> Column:
@@ -33,7 +35,9 @@ def is_whole_number(field: Column) -> Column:
     """True when the field is numeric with no fractional part and fits a BIGINT."""
     d = _as_wide_decimal(field)
     return F.coalesce(
-        (d == F.floor(d)) & d.between(-9223372036854775808, 9223372036854775807),
+        (d == F.floor(d)) & ~F.trim(field).rlike(FRACTION_PATTERN)
+        # A tiny number such as 1e-30 is 0 as a decimal, but not as a double.
+        & (d.cast("double") == as_double(field)) & d.between(-9223372036854775808, 9223372036854775807),
         F.lit(False),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import RAPID_MOVEMENT
+from ledgerlens.functions.money import CENTS
 from ledgerlens.sources.ledger import monitored
 
 
@@ -145,7 +146,7 @@ def takeover_cashouts(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
     edges = monitored(ledger).where(
         F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull()
         & F.col("amount").isNotNull() & ~F.isnan("amount"))
-    cents = F.col("amount").try_cast("decimal(18,2)")
+    cents = F.col("amount").cast(CENTS)
     out = edges.where(F.col("type") == "TRANSFER").select(
         F.col("txn_id").alias("transfer_txn_id"), F.col("step").alias("transfer_step"),
         F.col("nameOrig").alias("account_a"), F.col("nameDest").alias("account_b"),

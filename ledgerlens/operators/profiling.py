@@ -45,8 +45,9 @@ def column_profile(ledger: DataFrame) -> DataFrame:
 def monitored_share(ledger: DataFrame) -> DataFrame:
     """Rows kept by the type filter, all rows, and the kept share in percent (one decimal, half up)."""
     counts = ledger.agg(F.count_if(is_monitored("type")).alias("kept_rows"), F.count(F.lit(1)).alias("total_rows"))
-    share = F.try_divide(F.col("kept_rows").cast("decimal(38,0)") * 100, F.col("total_rows"))
-    return counts.select("kept_rows", "total_rows", F.round(share, 1).cast("double").alias("kept_percent"))
+    # Tenths of a percent in whole numbers, so the share is rounded only once.
+    tenths = F.expr("(2000 * kept_rows + total_rows) div nullif(2 * total_rows, 0)")
+    return counts.select("kept_rows", "total_rows", (tenths / 10).alias("kept_percent"))
 
 
 def amount_band(ledger: DataFrame, lo: float | None = None, hi: float = 10000, closed: bool = False) -> DataFrame:

@@ -47,9 +47,9 @@ def late_arrival_profile(ledger: DataFrame, late_after_hours: float = 1.0) -> Da
 
 
 def normalized_type(type_col: F.Column) -> F.Column:
-    """Type with surrounding white space (tab and no-break space included) removed, upper-cased,
+    """Type with surrounding white space of any script removed, upper-cased,
     and ``-`` or space turned into ``_``."""
-    trimmed = F.regexp_replace(type_col, r"^[\s\u00A0\u2007\u202F]+|[\s\u00A0\u2007\u202F]+$", "")
+    trimmed = F.regexp_replace(type_col, r"(?U)^\s+|\s+\z", "")
     return F.translate(F.upper(trimmed), "- ", "__")
 
 

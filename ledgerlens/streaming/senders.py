@@ -31,7 +31,7 @@ def batch_profile(batch: DataFrame) -> DataFrame:
     has_amount = F.col("amount").isNotNull()
     return rows.groupBy("nameOrig").agg(
         F.count("amount").alias("amount_count"),
-        F.sum(cents(F.col("amount"))).cast("decimal(28,2)").alias("amount_cents"),
+        F.sum(cents(F.col("amount"))).cast("decimal(38,2)").alias("amount_cents"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
         F.count(F.when(stepped, F.col("amount"))).alias("stepped_count"),
@@ -42,7 +42,7 @@ def merge_profiles(profile: DataFrame) -> DataFrame:
     """Combine profile rows of the same sender."""
     return profile.groupBy("nameOrig").agg(
         F.sum("amount_count").alias("amount_count"),
-        F.sum("amount_cents").cast("decimal(28,2)").alias("amount_cents"),
+        F.sum("amount_cents").cast("decimal(38,2)").alias("amount_cents"),
         F.min("first_step").alias("first_step"),
         F.max("last_step").alias("last_step"),
         F.sum("stepped_count").alias("stepped_count"),
