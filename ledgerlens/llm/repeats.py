@@ -29,11 +29,11 @@ from ledgerlens.llm.components import stored
 #: Bytes of a passage that must not repeat, and of the grams that anchors are chosen from.
 LENGTH, GRAM = 100, 16
 #: Text bytes of a block, and blocks whose runs one part holds on average.
-BLOCK_BYTES, PART_BLOCKS = 2 << 20, 8
+BLOCK_BYTES, PART_BLOCKS = 2 << 20, 4
 #: Most bytes of marks or spans that are sent to every task.
 MOST_SENT = 64 << 20
 #: Bytes of runs whose suffixes are sorted together, unless runs of one anchor have more.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 19
 
 #: Columns of the blocks; ``rest`` holds the texts' other columns.
 TEXTS = ["block", "ids", "no_id", "bounds", "data"]

@@ -8,7 +8,6 @@ from ledgerlens.llm import quality, toxicity
 from text_rows import docs, nothing, prose
 
 
-
 @pytest.fixture(scope="module")
 def labelled(spark):
     """3000 made-up documents: a sixth has a run of invented insults, another third is chopped into symbols."""
