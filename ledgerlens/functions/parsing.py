@@ -56,3 +56,8 @@ def as_flag(field: Column) -> Column:
 def is_blank(field: Column) -> Column:
     """True when the field is null or empty after trimming spaces."""
     return field.isNull() | (F.trim(field) == "")
+
+
+def stripped(col: Column) -> Column:
+    """Text without surrounding white space of any script."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")

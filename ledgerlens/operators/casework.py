@@ -37,8 +37,8 @@ def alert_case_summary(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     ``payments_sent``/``amount_sent`` as sender, ``payments_received``/
     ``amount_received`` as receiver and ``counterparties``, the distinct
     accounts on the other side; 0 when the account has no monitored payment.
-    Flows are first aggregated per (account, direction, counterparty), so a
-    hub account is reduced map-side before it meets the alerted accounts.
+    Only payments of alerted accounts are aggregated, first per (account,
+    direction, counterparty), so a hub account is reduced map-side.
     """
     per_account = alerts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("alert_count"),
@@ -51,9 +51,9 @@ def alert_case_summary(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     inc = rows.where(F.col("nameDest").isNotNull()).select(
         F.col("nameDest").alias("account_id"), F.lit(False).alias("outgoing"), "amount",
         F.col("nameOrig").alias("counterparty"))
-    flows = (out.unionByName(inc).groupBy("account_id", "outgoing", "counterparty")
-             .agg(F.count(F.lit(1)).alias("n"), cent_sum(F.col("amount")).alias("cents"))
-             .join(per_account.select("account_id"), "account_id", "left_semi"))
+    flows = (out.unionByName(inc).join(per_account.select("account_id"), "account_id", "left_semi")
+             .groupBy("account_id", "outgoing", "counterparty")
+             .agg(F.count(F.lit(1)).alias("n"), cent_sum(F.col("amount")).alias("cents")))
     totals = flows.groupBy("account_id").agg(
         F.sum(F.when(F.col("outgoing"), F.col("n"))).alias("payments_sent"),
         F.sum(F.when(F.col("outgoing"), F.col("cents"))).alias("amount_sent"),

@@ -5,12 +5,15 @@ time, and tests the earliest payment, not the one that ends a silence: a
 busy account can fire, and a small payment, silence, then a large one does
 not.  ``idle_gap_reactivation`` in ``operators.extensions`` flags real idle gaps.
 
-The earliest payment comes from ``min_by`` over ``(step, txn_id)`` inside the
-one sender aggregation, so there is no sort, second grouping or join.
+The earliest payment comes from ``min_by`` over step and ``txn_id`` packed into
+one number, inside the one sender aggregation.  A numeric key keeps that
+aggregation hash-based: raw payments are neither sorted nor joined.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +22,25 @@ from ledgerlens.functions.money import money_text
 from ledgerlens.sources.ledger import scoped_payments
 
 
-def earliest_amount(amount: F.Column, *order: str) -> F.Column:
+def arrival_order() -> F.Column:
+    """Step and ``txn_id`` packed into one number that orders payments by both."""
+    return F.col("step").cast("decimal(19,0)") * F.lit(Decimal(10**19)) + F.coalesce("txn_id", F.lit(-1)).cast("decimal(19,0)")
+
+
+def earliest_amount(amount: F.Column, order: F.Column) -> F.Column:
     """Amount of the row with the smallest ordering key among rows with a non-null amount."""
-    key = F.when(amount.isNotNull(), F.struct(*[F.col(c) for c in order]))
-    return F.min_by(amount, key)
+    return F.min_by(amount, F.when(amount.isNotNull(), order))
 
 
 def dormancy_profile(ledger: DataFrame) -> DataFrame:
     """Per sender with a step: first and last step, count of amounts, span and earliest amount."""
     rows = scoped_payments(ledger, "nameOrig", "step")
-    order = ["step", "txn_id"] if "txn_id" in ledger.columns else ["step", "amount"]
+    order = arrival_order() if "txn_id" in ledger.columns else F.struct("step", "amount")
     return rows.groupBy("nameOrig").agg(
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
         F.count("amount").alias("transaction_count"),
-        earliest_amount(F.col("amount"), *order).alias("first_transaction_amount"),
+        earliest_amount(F.col("amount"), order).alias("first_transaction_amount"),
     ).withColumn("step_gap", F.col("last_step") - F.col("first_step"))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import DORMANT_ACTIVITY, RAPID_MOVEMENT, RULE_CODES, STRUCTURING, VELOCITY_SPIKE
-from ledgerlens.operators.dormancy import dormancy_alerts
-from ledgerlens.operators.movement import rapid_movement_alerts
-from ledgerlens.operators.structuring import structuring_alerts
-from ledgerlens.operators.velocity import stored_sender_totals, velocity_alerts
+from ledgerlens.functions.quantiles import interpolated_percentiles
+from ledgerlens.operators.dormancy import dormancy_evidence
+from ledgerlens.operators.movement import chain_evidence
+from ledgerlens.operators.structuring import structuring_alert_groups
+from ledgerlens.operators.velocity import stored_sender_totals
 from ledgerlens.sources.ledger import monitored
-from ledgerlens.sources.workspace import fresh_folder
 
 
 def fraud_senders(ledger: DataFrame) -> DataFrame:
@@ -24,14 +24,13 @@ def fraud_senders(ledger: DataFrame) -> DataFrame:
 
 def rule_fraud_precision(spark: SparkSession, ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per rule code: alert rows, distinct alerted accounts, those that sent labelled fraud, and the share."""
-    per_account = (alerts.where(F.col("account_id").isNotNull()).groupBy("rule", "account_id")
-                   .agg(F.count(F.lit(1)).alias("rows")))
+    per_account = alerts.groupBy("rule", "account_id").agg(F.count(F.lit(1)).alias("rows"))
     marked = per_account.join(fraud_senders(ledger).withColumn("fraud", F.lit(True)), "account_id", "left")
     per_rule = marked.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("fraud").isNotNull()).alias("fraud_accounts"))
-    rows = alerts.groupBy("rule").agg(F.count(F.lit(1)).alias("alerts"))
+        F.sum("rows").alias("alerts"), F.count("account_id").alias("accounts"),
+        F.count_if(F.col("fraud").isNotNull()).alias("fraud_accounts"))
     known = spark.createDataFrame([(c, i) for i, c in enumerate(RULE_CODES, start=1)], "rule string, o int")
-    out = known.join(rows, "rule", "left").join(per_rule, "rule", "left").select(
+    out = known.join(per_rule, "rule", "left").select(
         "rule", "o",
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
         F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
@@ -48,39 +47,52 @@ DEFAULT_GRID = (
     (RAPID_MOVEMENT, "max_step_gap", (1, 6, 24)),
 )
 
-# Ledger columns the four rules read.
-SWEEP_COLUMNS = ("txn_id", "step", "type", "amount", "nameOrig", "nameDest")
 
-_RULES = {
-    STRUCTURING: structuring_alerts,
-    VELOCITY_SPIKE: velocity_alerts,
-    DORMANT_ACTIVITY: dormancy_alerts,
-    RAPID_MOVEMENT: rapid_movement_alerts,
+def _counts(rows: DataFrame, tests: dict[float, F.Column]) -> DataFrame:
+    """``value`` and ``alert_count``: how many rows pass each value's test, in one pass over them."""
+    counted = rows.agg(*[F.count_if(test).alias(f"n{i}") for i, test in enumerate(tests.values())])
+    return counted.select(F.inline(F.array(*[
+        F.struct(F.lit(float(v)).alias("value"), F.col(f"n{i}").alias("alert_count")) for i, v in enumerate(tests)])))
+
+
+def _structuring_counts(ledger: DataFrame, windows) -> DataFrame:
+    """Every bucket length groups the payments anew."""
+    return reduce(DataFrame.unionByName, [
+        _counts(structuring_alert_groups(ledger, window), {window: F.lit(True)}) for window in windows])
+
+
+def _velocity_counts(ledger: DataFrame, percentiles) -> DataFrame:
+    """One search finds all thresholds over one set of sender totals."""
+    totals = stored_sender_totals(ledger)
+    thresholds, _ = interpolated_percentiles(totals, "total_amount", list(percentiles), scale=100.0)
+    repeat = F.col("transaction_count") >= 2
+    return _counts(totals, {p: repeat & (F.col("total_amount") >= F.lit(thresholds[p])) for p in percentiles})
+
+
+def _dormancy_counts(ledger: DataFrame, gaps) -> DataFrame:
+    return _counts(dormancy_evidence(ledger, min(gaps)), {g: F.col("step_gap") >= g for g in gaps})
+
+
+def _movement_counts(ledger: DataFrame, gaps) -> DataFrame:
+    """The pairs of the longest gap include those of the shorter ones."""
+    return _counts(chain_evidence(ledger, max(gaps)), {g: F.col("step_gap") <= g for g in gaps})
+
+
+_SWEEPS = {
+    (STRUCTURING, "window"): _structuring_counts,
+    (VELOCITY_SPIKE, "percentile"): _velocity_counts,
+    (DORMANT_ACTIVITY, "min_gap"): _dormancy_counts,
+    (RAPID_MOVEMENT, "max_step_gap"): _movement_counts,
 }
 
 
 def rule_parameter_sweep(ledger: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
-    """Alert count of each rule at each grid value of one parameter, the others at their defaults.
+    """Alert count of each rule at each grid value of its main parameter, the others at their defaults.
 
-    The monitored rows, pruned to the columns the rules read, are written
-    once as a Parquet table in a fresh folder under the shared checkpoint
-    folder, so the grid's many rule runs scan that narrower table (with
-    column pruning and vectorized reads) instead of the ledger.
+    Each rule's groups, totals or pairs are computed once and counted for all
+    its values; only structuring regroups the payments per bucket length.
     """
-    spark = ledger.sparkSession
-    needed = [c for c in SWEEP_COLUMNS if c in ledger.columns]
-    path = fresh_folder(spark, "sweep-input")
-    monitored(ledger).select(*needed).write.parquet(path)
-    ledger = spark.read.parquet(path)
-    # Every velocity grid point compares against the same sender totals.
-    shared = {VELOCITY_SPIKE: {"totals": stored_sender_totals(ledger)}} if any(
-        rule == VELOCITY_SPIKE for rule, _, _ in grid) else {}
-    parts = []
-    for rule, param, values in grid:
-        fn = _RULES[rule]
-        for v in values:
-            alerts = fn(ledger, **{param: v}, **shared.get(rule, {}))
-            parts.append(alerts.agg(F.count(F.lit(1)).alias("alert_count")).select(
-                F.lit(rule).alias("rule"), F.lit(param).alias("parameter"),
-                F.lit(float(v)).alias("value"), "alert_count"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        _SWEEPS[rule, parameter](ledger, values).select(
+            F.lit(rule).alias("rule"), F.lit(parameter).alias("parameter"), "value", "alert_count")
+        for rule, parameter, values in grid])

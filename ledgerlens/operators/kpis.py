@@ -58,10 +58,15 @@ def rule_counts_zero_filled(spark: SparkSession, alerts: DataFrame) -> DataFrame
             .orderBy("rule_order").drop("rule_order"))
 
 
-def ordered_rules(rules: F.Column) -> F.Column:
-    """Distinct codes joined with ', ': known codes in reporting order, then others by text."""
+def rule_list(rules: F.Column) -> F.Column:
+    """Distinct codes as an array: known codes in reporting order, then others by text."""
     ranked = F.array_sort(F.collect_set(F.struct(rule_ordinal(rules).alias("o"), rules.alias("r"))))
-    return F.array_join(F.transform(ranked, lambda x: x["r"]), ", ")
+    return F.transform(ranked, lambda x: x["r"])
+
+
+def ordered_rules(rules: F.Column) -> F.Column:
+    """``rule_list`` joined with ', '."""
+    return F.array_join(rule_list(rules), ", ")
 
 
 def top_accounts(alerts: DataFrame, n: int = 10) -> DataFrame:

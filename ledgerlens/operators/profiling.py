@@ -17,7 +17,7 @@ from ledgerlens.functions.codes import is_monitored
 from ledgerlens.functions.histogram import histogram
 from ledgerlens.functions.money import cent_total, clean_amount
 from ledgerlens.functions.quantiles import order_statistics
-from ledgerlens.operators.dormancy import earliest_amount
+from ledgerlens.operators.dormancy import arrival_order, earliest_amount
 from ledgerlens.operators.velocity import sender_totals
 from ledgerlens.sources.ledger import monitored, scoped_payments
 
@@ -188,7 +188,7 @@ def sender_activity(ledger: DataFrame) -> DataFrame:
     The mean balance is exact to ten decimals (a decimal sum), so it does not change with partitioning.
     """
     rows = scoped_payments(ledger, "nameOrig").withColumn("oldbalanceOrg", clean_amount(F.col("oldbalanceOrg")))
-    first = earliest_amount(F.when(F.col("step").isNotNull(), F.col("amount")), "step", "txn_id")
+    first = earliest_amount(F.when(F.col("step").isNotNull(), F.col("amount")), arrival_order())
     return rows.groupBy("nameOrig").agg(
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import MONITORED_TYPES, is_monitored
 from ledgerlens.functions.money import cent_total
+from ledgerlens.functions.parsing import stripped
 
 # Start of the simulated month: step s is the hour ending at this instant plus s hours.
 MONTH_START_UTC = "2026-03-01 00:00:00"
@@ -15,11 +16,14 @@ MONTH_START_UTC = "2026-03-01 00:00:00"
 def duplicate_deliveries(ledger: DataFrame) -> DataFrame:
     """Per ``txn_id`` delivered more than once: copies, first and last arrival, whether the copies agree.
 
-    Two partial aggregations instead of a distinct count: rows are first
-    grouped on every column but ``received_at`` (grouping treats nulls as
-    equal and NaN as equal to NaN), then per ``txn_id`` the number of
-    distinct versions decides ``identical``.
+    Repeated ids are found on ``txn_id`` alone, so only their rows are
+    compared in full.  These are first grouped on every column but
+    ``received_at`` (grouping treats nulls as equal and NaN as equal to NaN),
+    then per ``txn_id`` the number of distinct versions decides ``identical``.
     """
+    repeated = ledger.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
+        F.col("txn_id").alias("repeated_id"))
+    ledger = ledger.join(repeated, F.col("txn_id").eqNullSafe(F.col("repeated_id")), "left_semi")
     content = [c for c in ledger.columns if c != "received_at"]
     versions = ledger.groupBy(*content).agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received"),
@@ -29,7 +33,7 @@ def duplicate_deliveries(ledger: DataFrame) -> DataFrame:
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
         (F.count(F.lit(1)) == 1).alias("identical"))
-    return per_txn.where(F.col("copies") > 1)
+    return per_txn
 
 
 def late_arrival_profile(ledger: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
@@ -49,8 +53,7 @@ def late_arrival_profile(ledger: DataFrame, late_after_hours: float = 1.0) -> Da
 def normalized_type(type_col: F.Column) -> F.Column:
     """Type with surrounding white space of any script removed, upper-cased,
     and ``-`` or space turned into ``_``."""
-    trimmed = F.regexp_replace(type_col, r"(?U)^\s+|\s+\z", "")
-    return F.translate(F.upper(trimmed), "- ", "__")
+    return F.translate(F.upper(stripped(type_col)), "- ", "__")
 
 
 def excluded_type_variants(ledger: DataFrame, types=MONITORED_TYPES) -> DataFrame:

@@ -17,6 +17,10 @@ from ledgerlens.functions.money import cent_sum, money_text
 from ledgerlens.sources.ledger import scoped_payments
 
 
+# Default bucket length in hours and the amount below which a payment needs no report.
+STRUCTURING_WINDOW, SUB_THRESHOLD = 72, 10000
+
+
 def window_text(window: int) -> str:
     """How alert texts name the bucket length: '3 day' for 72 hours, '5 hour' otherwise."""
     return f"{window // 24} day" if window % 24 == 0 else f"{window} hour"
@@ -59,10 +63,16 @@ def _firing(groups: DataFrame, combined_min: float, min_count: int) -> DataFrame
     )
 
 
+def structuring_alert_groups(ledger: DataFrame, window: int = STRUCTURING_WINDOW, individual_max: float = SUB_THRESHOLD,
+                             combined_min: float = 10000, min_count: int = 2) -> DataFrame:
+    """The (sender, bucket) groups that raise an alert."""
+    return _firing(structuring_groups(ledger, window, individual_max), combined_min, min_count)
+
+
 def structuring_alerts(ledger: DataFrame, window: int = 72, individual_max: float = 10000,
                        combined_min: float = 10000, min_count: int = 2) -> DataFrame:
     """One alert per firing (sender, bucket), in the five-column alert layout."""
-    fired = _firing(structuring_groups(ledger, window, individual_max), combined_min, min_count)
+    fired = structuring_alert_groups(ledger, window, individual_max, combined_min, min_count)
     details = F.concat(
         F.lit("Sender made "), F.col("transaction_count").cast("string"),
         F.lit(" sub-threshold transactions totaling $"), money_text(F.col("total_cents")),
@@ -85,7 +95,7 @@ def structuring_evidence(ledger: DataFrame, window: int = 72, individual_max: fl
     The steps are gathered only for firing groups, from per-hour counts, so
     quiet senders never build lists and a busy one sends one entry per hour.
     """
-    fired = _firing(structuring_groups(ledger, window, individual_max), combined_min, min_count)
+    fired = structuring_alert_groups(ledger, window, individual_max, combined_min, min_count)
     rows = (scoped_payments(ledger, "nameOrig", "step").where(F.col("amount") < individual_max)
             .select("nameOrig", F.floor(F.col("step") / window).alias("bucket"), "step"))
     steps = steps_per_group(rows, fired)

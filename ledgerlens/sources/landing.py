@@ -132,12 +132,15 @@ def upsert_drop(spark: SparkSession, ledger: DataFrame, valid: DataFrame, path:
 
 
 def restatement_audit(ledger: DataFrame, valid: DataFrame) -> DataFrame:
-    """For each stored ``txn_id`` that a landed line restates, the old and new values and what changed."""
-    old = ledger.dropDuplicates(["txn_id"]).select(
+    """For each stored ``txn_id`` that a landed line restates, the old and new values and what changed.
+
+    The ledger meets the restated ids first, so only restated records are deduplicated.
+    """
+    old = ledger.select(
         "txn_id", *[F.col(c).alias(f"old_{c}") for c in AUDITED_FIELDS])
     new = latest_restatements(valid).select(
         "txn_id", *[F.col(c).alias(f"new_{c}") for c in AUDITED_FIELDS])
-    both = old.join(new, "txn_id")
+    both = old.join(new, "txn_id").dropDuplicates(["txn_id"])
     flags = [F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in AUDITED_FIELDS]
     changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
     cols = ["txn_id"]
