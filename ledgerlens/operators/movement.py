@@ -21,7 +21,7 @@ from ledgerlens.functions.money import CENTS
 from ledgerlens.sources.ledger import monitored
 
 
-def _edges(ledger: DataFrame) -> DataFrame:
+def payment_edges(ledger: DataFrame) -> DataFrame:
     """Monitored payments with both accounts and a step, as graph edges."""
     rows = monitored(ledger).where(
         F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
@@ -29,7 +29,7 @@ def _edges(ledger: DataFrame) -> DataFrame:
     return rows.select(tid.alias("txn_id"), "step", "nameOrig", "nameDest", "amount")
 
 
-def _hop_pairs(first: DataFrame, second: DataFrame, max_step_gap: int) -> DataFrame:
+def hop_pairs(first: DataFrame, second: DataFrame, max_step_gap: int) -> DataFrame:
     """Pairs (hop 1 from ``first``, hop 2 from ``second``) with 0 < step_2 - step_1 <= g and C != A."""
     g = max_step_gap
     hop1 = first.select(
@@ -54,8 +54,8 @@ def chain_evidence(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
     """Every two-hop pair behind a rapid-movement alert; repeated payments give repeated pairs."""
     if max_step_gap < 1:
         raise ValueError("max_step_gap must be at least 1")
-    edges = _edges(ledger)
-    return _hop_pairs(edges, edges, max_step_gap).withColumn("rule", F.lit(RAPID_MOVEMENT))
+    edges = payment_edges(ledger)
+    return hop_pairs(edges, edges, max_step_gap).withColumn("rule", F.lit(RAPID_MOVEMENT))
 
 
 def pairs_to_alerts(pairs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def multi_hop_chains(ledger: DataFrame, hops: int = 3, max_step_gap: int = 24) -
     if not 2 <= hops <= 4:
         raise ValueError("hops must be between 2 and 4")
     g = max_step_gap
-    edges = _edges(ledger).dropDuplicates(["txn_id"])
+    edges = payment_edges(ledger).dropDuplicates(["txn_id"])
     chains = edges.where(F.col("nameOrig") != F.col("nameDest")).select(
         F.array("txn_id").alias("txn_ids"), F.array("nameOrig", "nameDest").alias("accounts"),
         F.col("step").alias("first_step"), F.col("step").alias("last_step"),
@@ -173,7 +173,7 @@ def round_trips(ledger: DataFrame, max_step_gap: int = 24) -> DataFrame:
     if max_step_gap < 1:
         raise ValueError("max_step_gap must be at least 1")
     g = max_step_gap
-    edges = _edges(ledger).where(F.col("nameOrig") != F.col("nameDest"))
+    edges = payment_edges(ledger).where(F.col("nameOrig") != F.col("nameDest"))
     hop1 = edges.select(
         F.col("txn_id").alias("txn_id_1"), F.col("step").alias("step_1"), F.col("nameOrig").alias("account_a"),
         F.col("nameDest").alias("account_b"), F.col("amount").alias("amount_1"),

@@ -1,54 +1,65 @@
-"""Rapid-movement alerts raised as payments arrive, with a stream-stream interval join.
-
-Event time is the payment's hour (``step`` hours after the epoch).  Both
-hops come from the same arriving records, each side keeps its rows in the
-join state until the watermark passes, so a pair completes whichever hop
-arrives first, and each pair is emitted exactly once in append mode.  The
-watermark delay (264 hours by default) is larger than the lateness the
-ledger promises (240 hours): records arrive in ``received_at`` order and
-never before their hour, so a record is at most that late against any
-earlier micro-batch.  As in the batch rule the join key is (account, time
-bin), so a hub account is spread over its bins.
+"""Rapid-movement alerts raised as payments arrive, whichever payment of a pair comes first.
+
+Each micro-batch adds its payments to an edge table partitioned by batch and
+time bin, then pairs its new payments with each other and with the stored
+payments of the neighbouring bins, in both directions.  A pair is found in the
+batch that brings its second-arriving payment, so it is raised exactly once.
+There is no watermark: a payment pairs however late it arrives, and a record
+with a wrong, far-future step affects no other.  A batch opens only the bins
+next to its own payments.  As in the batch rule the join key is (account, time
+bin), and as each batch is an ordinary join, adaptive execution splits a hub
+account's bin over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.movement import pairs_to_alerts
-from ledgerlens.sources.ledger import monitored
-
-
-def movement_pairs(records: DataFrame, max_step_gap: int = 24, lateness_hours: int = 264) -> DataFrame:
-    """Streaming two-hop pairs with 0 < step_2 - step_1 <= max_step_gap and C != A."""
-    g = max_step_gap
-    edges = monitored(records).where(
-        F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
-    event_time = F.timestamp_seconds(F.col("step") * 3600)
-    hop1 = edges.select(
-        F.col("txn_id").alias("txn_id_1"), F.col("step").alias("step_1"),
-        F.col("nameOrig").alias("account_a"), F.col("nameDest").alias("b1"), F.col("amount").alias("amount_1"),
-        event_time.alias("t1"),
-        F.explode(F.sequence(F.floor((F.col("step") + 1) / g), F.floor((F.col("step") + g) / g))).alias("bin1"),
-    ).withWatermark("t1", f"{lateness_hours} hours")
-    hop2 = edges.select(
-        F.col("txn_id").alias("txn_id_2"), F.col("step").alias("step_2"),
-        F.col("nameOrig").alias("b2"), F.col("nameDest").alias("account_c"), F.col("amount").alias("amount_2"),
-        event_time.alias("t2"), F.floor(F.col("step") / g).alias("bin2"),
-    ).withWatermark("t2", f"{lateness_hours} hours")
-    cond = F.expr(
-        f"b1 = b2 AND bin1 = bin2 AND t2 > t1 AND t2 <= t1 + INTERVAL {g} HOURS AND account_c <> account_a")
-    return hop1.join(hop2, cond, "inner").select(
-        "txn_id_1", "step_1", "account_a", F.col("b1").alias("account_b"), "amount_1",
-        "txn_id_2", "step_2", "account_c", "amount_2", (F.col("step_2") - F.col("step_1")).alias("step_gap"))
-
-
-def start_movement_alerts(records: DataFrame, alerts_dir: str, checkpoint_dir: str, max_step_gap: int = 24,
-                          lateness_hours: int = 264, available_now: bool = True):
-    """Append the alerts of newly completed pairs to the Parquet table at ``alerts_dir``."""
-    alerts = pairs_to_alerts(movement_pairs(records, max_step_gap, lateness_hours))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(alerts_dir)
+from ledgerlens.functions.codes import ALERT_COLUMNS, ALERT_DDL
+from ledgerlens.operators.movement import hop_pairs, pairs_to_alerts, payment_edges
+
+EDGE_DDL = ("txn_id bigint, step bigint, nameOrig string, nameDest string, amount double, "
+            "batch_id bigint, step_bin bigint")
+
+
+class MovementStream:
+    """State folders and the micro-batch function of the streaming rapid-movement rule."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, max_step_gap: int = 24):
+        if max_step_gap < 1:
+            raise ValueError("max_step_gap must be at least 1")
+        self.spark, self.max_step_gap = spark, max_step_gap
+        self.edges_dir = f"{state_dir}/edges"
+        self.alerts_dir = f"{state_dir}/alerts"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's payments and the alerts they complete; a replayed batch replaces its own output."""
+        edges = payment_edges(batch).select(
+            "*", F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.floor(F.col("step") / self.max_step_gap).alias("step_bin"))
+        (edges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "step_bin").parquet(self.edges_dir))
+        stored = self.spark.read.schema(EDGE_DDL).parquet(self.edges_dir)
+        new = stored.where(F.col("batch_id") == batch_id)
+        touched = [r["step_bin"] for r in new.select("step_bin").distinct().collect()]  # one row per time bin
+        if not touched:
+            return
+        near = sorted({b + d for b in touched for d in (-1, 0, 1)})
+        old = stored.where((F.col("batch_id") < batch_id) & F.col("step_bin").isin(near))
+        pairs = hop_pairs(new, new.unionByName(old), self.max_step_gap).unionByName(
+            hop_pairs(old, new, self.max_step_gap))
+        pairs_to_alerts(pairs).write.mode("overwrite").parquet(f"{self.alerts_dir}/batch_id={batch_id}")
+
+    def start(self, records: DataFrame, checkpoint_dir: str, available_now: bool = True):
+        writer = records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_dir)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    def alerts(self) -> DataFrame:
+        """All rapid-movement alerts so far; empty before any micro-batch has stored payments."""
+        try:
+            return self.spark.read.parquet(self.alerts_dir).select(*ALERT_COLUMNS)
+        except AnalysisException:
+            return self.spark.createDataFrame([], ALERT_DDL)

@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import ledger_from_rows
 from ledgerlens.operators import dormancy, movement, structuring, velocity
 from ledgerlens.plans import jobs
 from ledgerlens.sources.workspace import fresh_folder
 from ledgerlens.streaming.counts import live_alert_counts
 from ledgerlens.streaming.ingest import start_ingest
-from ledgerlens.streaming.movement import start_movement_alerts
+from ledgerlens.streaming.movement import MovementStream
 from ledgerlens.streaming.senders import SenderStream
 from ledgerlens.streaming.source import ledger_stream, run_to_end
 from ledgerlens.streaming.structuring import StructuringStream
@@ -57,8 +58,8 @@ def test_stream_rules_and_counts(spark, ledger):
 
     replay(spark, ledger, start_structuring)
     replay(spark, ledger, start_senders)
-    moved = replay(spark, ledger, lambda s, c, w: start_movement_alerts(s, f"{w}/alerts", c))
-    movement_alerts = spark.read.parquet(f"{moved}/alerts")
+    replay(spark, ledger, lambda s, c, w: rules.setdefault("m", MovementStream(spark, f"{w}/state")).start(s, c))
+    movement_alerts = rules["m"].alerts()
     assert bag(rules["s"].alerts()) == bag(structuring.structuring_alerts(ledger))
     assert bag(rules["v"].alerts()) == bag(velocity.velocity_alerts(ledger).unionByName(dormancy.dormancy_alerts(ledger)))
     assert bag(movement_alerts) == bag(movement.rapid_movement_alerts(ledger))
@@ -75,3 +76,14 @@ def test_stream_alerts_are_empty_before_any_state(spark):
     assert SenderStream(spark, f"{work}/b").alerts().count() == 0
     assert StructuringStream(spark, f"{work}/a").alerts().columns == [
         "account_id", "rule", "alert_amount", "alert_details", "transaction_count"]
+
+
+def test_a_far_future_step_hides_no_later_pair(spark):
+    """Made-up payments: the first record has a wrong step, and the pair A-B-C arrives in two later batches."""
+    rule = MovementStream(spark, fresh_folder(spark, "stream-test"))
+    batches = [[(1, 5000, "TRANSFER", 1.0, "X", "Y")], [(2, 30, "TRANSFER", 7.0, "B", "C")], [(3, 20, "TRANSFER", 8.0, "A", "B")]]
+    for number, rows in enumerate(batches):
+        rule.process(ledger_from_rows(spark, rows), number)
+    rule.process(ledger_from_rows(spark, batches[2]), 2)  # replayed after a failure
+    assert bag(rule.alerts()) == bag(movement.rapid_movement_alerts(ledger_from_rows(spark, sum(batches, []))))
+    assert rule.alerts().count() == 1
