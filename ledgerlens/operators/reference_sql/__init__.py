@@ -1,7 +1,6 @@
 """Reference SQL that states what each query returns, in DuckDB's dialect.
 
-Each ``<query>.sql`` file reads the views ``ledger``, ``ledger_drop`` and
-``alert_log`` and is written in the plainest form (unbinned joins, window
+Each ``<query>.sql`` file reads the tables as views under their names and is written in the plainest form (unbinned joins, window
 ranks, ordered aggregates), so that comparing it with the Spark job checks
 the job's rewrites: binned joins, distributed quantiles, per-hour windows.
 """

@@ -21,7 +21,8 @@ from ledgerlens.operators.structuring import structuring_alerts
 from ledgerlens.operators.velocity import sender_totals, threshold_of
 from ledgerlens.operators.velocity import velocity_alerts
 from ledgerlens.sources.alerts_csv import read_alerts_csv, write_alerts_csv
-from ledgerlens.sources.ledger import monitored, require_columns
+from ledgerlens.sources.landing import classify_lines, typed_lines, upsert_drop
+from ledgerlens.sources.ledger import REQUIRED_COLUMNS, monitored, read_ledger_csv, require_columns
 from ledgerlens.sources.transactions import read_transactions, report_stored_count, write_transactions
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,36 @@ def alert_run(spark: SparkSession, ledger: DataFrame, export_path: str, rules=DE
     return read_alerts_csv(spark, export_path)
 
 
+def csv_screening_run(spark: SparkSession, csv_path: str, transactions_path: str, export_path: str) -> DataFrame:
+    """The screening batch from exported CSV files: store the monitored payments, raise and export the alerts.
+
+    A file without a required column stops the run before anything is written.
+    """
+    ledger = read_ledger_csv(spark, csv_path, required=REQUIRED_COLUMNS)
+    return alert_run(spark, ingest_ledger(spark, ledger, transactions_path), export_path)
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Alerts found more often in one of two alert tables, compared as whole rows.
+
+    ``change`` is 'new' or 'withdrawn' and ``copies`` the difference in
+    number.  An alert whose amount, count or text changed gives one of each.
+    """
+    sides = before.select(*ALERT_COLUMNS, F.lit(-1).alias("n")).unionByName(after.select(*ALERT_COLUMNS, F.lit(1).alias("n")))
+    return sides.groupBy(*ALERT_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") != 0).select(
+        *ALERT_COLUMNS, F.when(F.col("n") > 0, "new").otherwise("withdrawn").alias("change"), F.abs("n").alias("copies"))
+
+
+def alert_changes_after_drop(spark: SparkSession, ledger: DataFrame, drop: DataFrame, work_dir: str) -> DataFrame:
+    """Alerts that appear or vanish once landed payments and corrections are merged into the ledger.
+
+    Both ledgers hold each payment once and are stored in ``work_dir``, as every rule reads them.
+    """
+    ledger.dropDuplicates(["txn_id"]).write.mode("overwrite").parquet(f"{work_dir}/before")
+    merged = upsert_drop(spark, ledger, typed_lines(classify_lines(drop)), f"{work_dir}/after")
+    return alert_changes(all_alerts(spark.read.parquet(f"{work_dir}/before")), all_alerts(merged))
+
+
 def count_per_rule(spark: SparkSession, alerts: DataFrame) -> DataFrame:
     """One row per rule code in reporting order with its alert rows, 0 when it raised none."""
     known = spark.createDataFrame([(c, i) for i, c in enumerate(RULE_CODES, start=1)], "rule string, rule_order int")

@@ -7,7 +7,7 @@
 
 With PySpark installed locally, ``python -m ledgerlens.plans.cli ...`` runs the same commands.
 
-``screen`` stores the transactions table, exports the alerts as CSV and
+``screen`` reads the ledger as Parquet, or with ``--csv`` as CSV files, stores the transactions table, exports the alerts as CSV and
 prints the alert count per rule.  ``land`` loads a landing table (valid lines
 and quarantine) and writes the ledger merged with its restatements.
 """
@@ -26,7 +26,8 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens")
     sub = parser.add_subparsers(dest="command", required=True)
     screen = sub.add_parser("screen", help="ingest the ledger, raise and export alerts, count per rule")
-    screen.add_argument("--ledger", required=True, help="ledger Parquet path")
+    screen.add_argument("--ledger", required=True, help="ledger path")
+    screen.add_argument("--csv", action="store_true", help="the ledger is a folder of CSV files with headers")
     screen.add_argument("--transactions", required=True, help="where to store the transactions table")
     screen.add_argument("--alerts", required=True, help="where to write the alert CSV export")
     land = sub.add_parser("land", help="validate landed lines and merge them into the ledger")
@@ -40,7 +41,11 @@ def main(argv=None) -> None:
     spark = (SparkSession.builder.appName(f"ledgerlens-{args.command}")
              .config("spark.ui.enabled", "true" if args.spark_ui else "false").getOrCreate())
     if args.command == "screen":
-        counts = batch.screening_run(spark, spark.read.parquet(args.ledger), args.transactions, args.alerts)
+        if args.csv:
+            alerts = batch.csv_screening_run(spark, args.ledger, args.transactions, args.alerts)
+            counts = batch.count_per_rule(spark, alerts)
+        else:
+            counts = batch.screening_run(spark, spark.read.parquet(args.ledger), args.transactions, args.alerts)
         for row in counts.collect():
             print(f"{row['rule']}\t{row['alert_count']}")
     else:

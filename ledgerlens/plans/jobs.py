@@ -1,7 +1,9 @@
 """Runnable jobs: each reads the tables in a folder and returns one result DataFrame.
 
 A tables folder holds ``ledger.parquet`` (the payment ledger),
-``ledger_drop.parquet`` (newly landed CSV lines as raw text) and
+``ledger_drop.parquet`` (newly landed CSV lines as raw text),
+``partner_ledger.parquet`` (payments of a partner network),
+``accounts.parquet`` (the account register) and
 ``alert_log.parquet`` (alerts exported by earlier screening runs).  Every
 job takes ``(spark, tables_dir)``.  Jobs that write tables put them in a new
 folder under the cluster's shared ``spark.checkpoint.dir`` and return what
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, kpis, movement
-from ledgerlens.operators import profiling, quality, structuring, velocity
+from ledgerlens.operators import profiling, quality, reports, structuring, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import monitored
@@ -492,3 +494,32 @@ def mule_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     several receivers.
     """
     return casework.mule_accounts(_ledger(spark, tables_dir))
+
+
+def cash_threshold_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose cash paid in, or out, within one day reaches the reporting threshold."""
+    return reports.cash_threshold_reports(_ledger(spark, tables_dir))
+
+
+def risk_weighted_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity and dormancy alerts weighted by customer risk rating and account age."""
+    ledger = _ledger(spark, tables_dir)
+    alerts = velocity.velocity_alerts(ledger).unionByName(dormancy.dormancy_alerts(ledger))
+    return reports.risk_weighted_alerts(alerts, table(spark, tables_dir, "accounts"))
+
+
+def flagged_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment behind at least one alert, once, with the rules it contributed to."""
+    return reports.flagged_payments(_ledger(spark, tables_dir))
+
+
+def alert_changes_after_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that appear or vanish once landed payments and corrections are merged into the ledger."""
+    return batch.alert_changes_after_drop(spark, _ledger(spark, tables_dir), _drop(spark, tables_dir),
+                                          fresh_folder(spark, "alert-changes"))
+
+
+def fraud_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of both networks that may carry labelled fraud money, with their hops from its source."""
+    both = _ledger(spark, tables_dir).unionByName(table(spark, tables_dir, "partner_ledger"))
+    return trail.fraud_money_trail(both)

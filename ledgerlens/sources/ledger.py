@@ -9,6 +9,10 @@ one id space, so the ledger is also the edge list of a payment graph.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +57,35 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger CSV with a header; known columns are cast by name, others kept as text.
+def _csv(spark: SparkSession, multi_line: bool):
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+
+
+def read_ledger_csv(spark: SparkSession, path: str, required=(), multi_line: bool = False) -> DataFrame:
+    """Ledger CSV files with headers; known columns are cast by name, others kept as text.
 
-    Columns are bound by name, not position, so a file with its columns in
-    another order reads the same.  A missing path raises.
+    Every file's columns are bound by its own header, so files with columns
+    in different orders read alike; a column that a file lacks is null there.
+    A missing path raises, and so does a file without one of the ``required``
+    columns, before any payment is read.  Large files are read by several
+    tasks, unless ``multi_line`` allows line breaks inside quoted fields.
     """
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("multiLine", True).option("escape", '"').csv(path))
-    cols = []
-    for c in raw.columns:
-        t = LEDGER_TYPES.get(c)
-        cols.append(F.col(c).try_cast(t).alias(c) if t and t != "string" else F.col(c))
-    return raw.select(*cols)
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(8) as pool:  # reads one line of each file
+        headers = list(pool.map(lambda f: tuple(_csv(spark, False).csv(f).columns), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise MissingColumnsError(f"{file} is missing required columns: {', '.join(missing)}")
+        if header:
+            by_header.setdefault(header, []).append(file)
+    parts = [_csv(spark, multi_line).schema(", ".join(f"`{c}` string" for c in header)).csv(same)
+             for header, same in by_header.items()]
+    if not parts:
+        raise MissingColumnsError(f"no CSV file with a header in {path}")
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return raw.select(*[F.col(f"`{c}`").try_cast(LEDGER_TYPES.get(c, "string")).alias(c) for c in raw.columns])
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:

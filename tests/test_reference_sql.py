@@ -31,7 +31,7 @@ def tables(request, tables_root):
     folder = f"{tables_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("ledger", "ledger_drop", "alert_log"):
+    for t in ("ledger", "ledger_drop", "alert_log", "partner_ledger", "accounts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     yield folder, con
     con.close()
