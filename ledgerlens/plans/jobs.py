@@ -33,6 +33,11 @@ def _ledger(spark, d):
     return table(spark, d, "ledger")
 
 
+def _both_networks(spark, d):
+    """Payments of the ledger and of the partner network, which share one account id space."""
+    return _ledger(spark, d).unionByName(table(spark, d, "partner_ledger"))
+
+
 def _alerts(spark, d):
     return table(spark, d, "alert_log")
 
@@ -486,7 +491,7 @@ def alert_case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-tripping: A pays B, then B pays A back 1 to ``max_step_gap`` hours later (A and B differ)."""
-    return movement.round_trips(_ledger(spark, tables_dir))
+    return movement.round_trips(_both_networks(spark, tables_dir))
 
 
 def mule_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -521,5 +526,4 @@ def alert_changes_after_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments of both networks that may carry labelled fraud money, with their hops from its source."""
-    both = _ledger(spark, tables_dir).unionByName(table(spark, tables_dir, "partner_ledger"))
-    return trail.fraud_money_trail(both)
+    return trail.fraud_money_trail(_both_networks(spark, tables_dir))

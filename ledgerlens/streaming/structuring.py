@@ -5,7 +5,7 @@ receiver) and stored in (``bucket``, ``batch_id``) partitions.  Those
 partitions are overwritten when a batch is replayed after a failure, so the
 stored partials are exactly one copy of every committed batch.  The buckets a
 batch touched are then recomputed from all their partials, read through
-partition pruning so that a batch never lists or reads other buckets' files,
+partition pruning so that a batch reads no other buckets' files,
 and their groups are rewritten in the alert-state table (partitioned by
 bucket).  A late payment updates the bucket it belongs to, however late it
 is, and an alert can appear, change or vanish as data arrives.  Distinct receivers stay exact because partials keep
