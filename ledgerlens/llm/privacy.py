@@ -38,7 +38,7 @@ FIRST_NAMES = [
 #: What is looked for, in the order of preference where two kinds begin at the same place.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
-    "secret": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,})\b|(?<![0-9A-Za-z])(?=[a-f]*[0-9])(?:[0-9a-f]{32,128})(?![0-9A-Za-z])",
+    "secret": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,})\b|(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9A-Fa-f]{32,128})(?![0-9A-Za-z])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
@@ -47,6 +47,8 @@ KINDS = {
     "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bMonsieur )|(?<=\bMadame )|(?<=\bSeñor )|(?<=\bSeñora ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+#: A secret written as a number, in either case.
+HEX = re.compile(r"[0-9A-Fa-f]+")
 #: Every entity holds one of these; texts without them are not searched.
 HINT = re.compile(r"\d|@|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?)\b|xox|sk-|gh[pousr]_")
 
@@ -136,9 +138,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return refilled(value, digits[:-own] + exchanged(digits[-own:], key, kind))
     if kind == "iban":
         return value[:2] + exchanged(value[2:], key, kind)
-    if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
+    if kind == "secret" and HEX.fullmatch(value):
         half = len(value) // 2
-        return f"{permuted(int(value, 16), (16 ** half, 16 ** (len(value) - half)), key, 'hex'):0{len(value)}x}"
+        found = f"{permuted(int(value, 16), (16 ** half, 16 ** (len(value) - half)), key, 'hex'):0{len(value)}x}"
+        return found.upper() if value.isupper() else "".join(c.upper() if old.isupper() else c for c, old in zip(found, value))
     if kind == "email":
         name, host = value.rsplit("@", 1)
         return f"{exchanged(name, key, kind)}@{host}"
@@ -184,7 +187,7 @@ def canonical(kind: str, value: str) -> str:
     """One form for all ways to write a value."""
     if kind in ("phone", "ssn", "card"):
         return re.sub(r"[^0-9]", "", value)[-10 if kind == "phone" else 0:]
-    return value.lower() if kind in ("email", "name") else value
+    return value.lower() if kind in ("email", "name") or kind == "secret" and HEX.fullmatch(value) else value
 
 
 def collisions(docs: DataFrame, key: bytes) -> DataFrame:

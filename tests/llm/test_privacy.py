@@ -18,6 +18,16 @@ def test_every_kind_is_replaced_in_its_format():
     assert privacy.passes_check_digit(re.search(r"card ([\d ]+)", changed).group(1).replace(" ", ""))
 
 
+def test_hex_secrets_are_replaced_in_either_case(spark):
+    # A token made up for the test.
+    token = "7c19a0be5d2f48c3916e0b7ad4f25c8831e6fa90"
+    changed, found = privacy.replaced(f'TOKEN = "{token.upper()}" or {token}', KEY)
+    upper, lower = re.fullmatch(r'TOKEN = "([0-9A-F]{40})" or ([0-9a-f]{40})', changed).groups()
+    assert [e["kind"] for e in found] == ["secret", "secret"]
+    assert upper.lower() == lower != token
+    assert privacy.collisions(spark.createDataFrame([(token,), (token.upper(),)], "text string"), KEY).isEmpty()
+
+
 def test_one_person_keeps_one_surrogate():
     first, _ = privacy.replaced("Mr. John Smith and Mrs Smith, +1 (743) 555-3824 or 743-555-3824", KEY)
     names, numbers = first.split(", ")
