@@ -187,6 +187,8 @@ def canonical(kind: str, value: str) -> str:
     """One form for all ways to write a value."""
     if kind in ("phone", "ssn", "card"):
         return re.sub(r"[^0-9]", "", value)[-10 if kind == "phone" else 0:]
+    if kind == "ip":
+        return ".".join(str(int(part)) for part in value.split("."))
     return value.lower() if kind in ("email", "name") or kind == "secret" and HEX.fullmatch(value) else value
 
 

@@ -54,3 +54,8 @@ def test_plain_text_stays(spark, docs, nothing):
 def test_no_collisions(spark):
     rows = spark.createDataFrame([(f"write to user{k}@mail.example.com or 10.0.{k % 250}.{k // 250}",) for k in range(2000)], "text string")
     assert privacy.collisions(rows, KEY).isEmpty()
+
+
+def test_leading_zeros_make_no_other_address(spark):
+    rows = spark.createDataFrame([("from 10.0.0.1",), ("from 10.0.0.01",)], "text string")
+    assert privacy.collisions(rows, KEY).isEmpty()
