@@ -7,6 +7,10 @@ moved.  Where such runs differ, a suffix array and its Burrows-Wheeler order sho
 they share: common prefixes are found breadth first, value by value, by extending
 intervals backwards, and the search stops at the window's length.
 
+A passage that stands in very many texts gives one anchor a different run for each
+text around it.  Windows of such anchors are compared one by one through 128-bit
+hashes, which spread them over all parts; each block sends a window once.
+
 Texts are first written as blocks; later steps exchange marks and spans per block,
 which are far smaller than the texts.
 """
@@ -32,7 +36,7 @@ LENGTH, GRAM = 100, 16
 BLOCK_BYTES, PART_BLOCKS = 2 << 20, 4
 #: Most bytes of marks or spans that are sent to every task.
 MOST_SENT = 64 << 20
-#: Bytes of runs whose suffixes are sorted together, unless runs of one anchor have more.
+#: Bytes of runs whose suffixes are sorted together; anchors whose runs may have more are compared by window.
 SORT_BYTES = 1 << 19
 
 #: Columns of the blocks; ``rest`` holds the texts' other columns.
@@ -50,12 +54,29 @@ class Runs(NamedTuple):
     content: np.ndarray
 
 
+def byte_values(data: np.ndarray, seed: int = 99) -> np.ndarray:
+    """A random 64-bit number for each byte, alike for equal bytes."""
+    return batches.mix(np.arange(256, dtype=np.uint64) + np.uint64(seed))[data]
+
+
+def content_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges ``start`` to ``stop``; equal bytes have equal hashes in every block."""
+    power = np.repeat(FACTOR, len(values) + 1)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:-1], out=running[1:])
+    # Dividing by the power at the range's start makes equal bytes equal anywhere.
+    whole = np.uint64(pow(int(FACTOR[0]), -len(values), 1 << 64))
+    return (running[stop] - running[start]) * power[len(values) - start] * whole
+
+
 def anchored_runs(text: Text, length: int) -> Runs:
     """All windows of the texts as runs; equal windows have equal anchors at equal distances."""
     data, bounds = text
     if not (np.diff(bounds) >= length).any():
         return Runs(*(np.zeros(0, k) for k in (np.uint64, np.int64, np.int64, np.uint64)))
-    letters = batches.mix(np.arange(256, dtype=np.uint64) + np.uint64(99))[data]
+    letters = byte_values(data)
     grams, step, factor = letters, 1, FACTOR
     while step < GRAM:
         grams = grams[:-step] * factor + grams[step:]
@@ -76,13 +97,7 @@ def anchored_runs(text: Text, length: int) -> Runs:
     # No window reaches into the next text.
     ends = np.minimum(ends, bounds[np.searchsorted(bounds, begins, "right")] - length + 1)
     start, stop = begins[begins < ends], ends[begins < ends]
-    power = np.repeat(FACTOR, len(data) + 1)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters * power[:-1], out=running[1:])
-    # Multiplying by the power that is missing to the block's end makes equal bytes equal anywhere.
-    content = (running[stop + length - 1] - running[start]) * power[len(data) - start]
+    content = content_hashes(letters, start, stop + length - 1)
     return Runs(grams[(least[start] & np.uint64((1 << 32) - 1)).astype(np.int64)], start, stop, batches.mix(content + (stop - start).astype(np.uint64)))
 
 
@@ -100,6 +115,25 @@ def unseen(runs: Runs, text: Text, order: np.ndarray) -> np.ndarray:
     return keep
 
 
+def ranges(places: np.ndarray) -> np.ndarray:
+    """Ascending numbers as rows (first, stop) of consecutive ones."""
+    heads = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    tails = np.append(heads[1:], len(places))[:len(heads)] - 1
+    return np.stack([places[heads], places[tails] + 1], 1)
+
+
+def single_windows(runs: Runs, text: Text, order: np.ndarray, length: int) -> tuple[Runs, np.ndarray]:
+    """The runs' different windows as runs of their own, and ranges of windows that also start earlier in the block.
+
+    A window's anchor and content are two hashes of its bytes.
+    """
+    start = batches.ragged(runs.start, runs.stop - runs.start)
+    anchor, content = (batches.mix(content_hashes(byte_values(text.data, seed), start, start + length)) for seed in (99, 7))
+    windows = Runs(anchor, start, start + 1, content)
+    keep = unseen(windows, text, order)
+    return Runs(*(x[keep] for x in windows)), ranges(np.sort(start[~keep]))
+
+
 def columns(rows: DataFrame) -> str:
     """The columns of a table as SQL types."""
     return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in rows.schema.fields)
@@ -152,46 +186,62 @@ def by_part(anchor: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def repeated_anchors(blocks: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per block and part, a bit for each distinct anchor (ascending): whether it has another run to meet."""
+    """Per block and part, two bits for each distinct anchor (ascending): whether it has another run to meet, and whether it has too many to sort."""
+    most = SORT_BYTES // (2 * length)
+
     def find(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, order in block_rows(batch_iter):
             runs = anchored_runs(text, length)
             anchor, count = np.unique(runs.anchor[unseen(runs, text, order)], return_counts=True)
             for part, at in by_part(anchor, parts):
-                yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"].as_py()], "anchors": [anchor[at].tobytes()], "twice": [np.packbits(count[at] > 1).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"].as_py()], "anchors": [anchor[at].tobytes()], "counts": [np.minimum(count[at], 65535).astype(np.uint16).tobytes()]})
 
     def compare(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["anchors"]]
-        known, place, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        shared = np.split(count[place] > 1, np.cumsum([len(f) for f in found])[:-1])
-        marks = [np.packbits(s).tobytes() for s in shared]
-        either = [(np.frombuffer(m, np.uint8) | np.frombuffer(t.as_buffer(), np.uint8)).tobytes() for m, t in zip(marks, table["twice"])]
-        return pa.table({"block": table["block"], "part": table["part"], "marks": pa.array(either, pa.binary())})
+        _, place = np.unique(np.concatenate(found), return_inverse=True)
+        total = np.bincount(place, np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in table["counts"]]))[place]
+        marks = [np.packbits([t > 1, t > most]).tobytes() for t in np.split(total, np.cumsum([len(f) for f in found])[:-1])]
+        return pa.table({"block": table["block"], "part": table["part"], "marks": pa.array(marks, pa.binary())})
 
-    return (blocks.mapInArrow(find, "part bigint, block bigint, anchors binary, twice binary").groupBy("part")
+    return (blocks.mapInArrow(find, "part bigint, block bigint, anchors binary, counts binary").groupBy("part")
             .applyInArrow(compare, "block bigint, part bigint, marks binary"))
 
 
 def shared_runs(blocks: DataFrame, marks: DataFrame, length: int, parts: int) -> DataFrame:
-    """The bytes of runs whose anchor repeats, per block and part."""
+    """The bytes of runs whose anchor repeats, per block and part.
+
+    Windows of anchors with too many runs come one by one, with a hash instead of their
+    bytes; ``gone`` holds those that also start earlier in their block.
+    """
     def find(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, order in block_rows(batch_iter):
             runs = anchored_runs(text, length)
             runs = Runs(*(x[unseen(runs, text, order)] for x in runs))
             anchor, place = np.unique(runs.anchor, return_inverse=True)
             marked = {m["part"]: np.frombuffer(m["marks"], np.uint8) for m in row["found"].as_py() or []}
-            keep = np.zeros(len(anchor), bool)
+            shared, many = np.zeros((2, len(anchor)), bool)
             for part, at in by_part(anchor, parts):
-                keep[at] = np.unpackbits(marked[part], count=len(at)).astype(bool)
-            runs = Runs(*(x[keep[place]] for x in runs))
-            owner = order[np.searchsorted(text.offsets, runs.start, "right") - 1]
-            for part, at in by_part(runs.anchor, parts):
-                sizes = runs.stop[at] - runs.start[at] + length - 1
+                shared[at], many[at] = np.unpackbits(marked[part], count=2 * len(at)).reshape(2, -1)
+            few = Runs(*(x[(shared & ~many)[place]] for x in runs))
+            block, gone = row["block"].as_py(), np.zeros((0, 2), np.int64)
+            kinds = [(few, False)]
+            if many.any():
+                windows, gone = single_windows(Runs(*(x[many[place]] for x in runs)), text, order, length)
+                kinds.append((windows, True))
+            for runs, hashed in kinds:
+                owner = order[np.searchsorted(text.offsets, runs.start, "right") - 1]
+                for part, at in by_part(runs.anchor, parts):
+                    sizes = runs.stop[at] - runs.start[at] + length - 1
+                    data = runs.content[at] if hashed else text.data[batches.ragged(runs.start[at], sizes)]
+                    yield pa.RecordBatch.from_pydict({
+                        "part": [part], "block": [block], "owner": [owner[at].tobytes()], "start": [runs.start[at].tobytes()],
+                        "size": [sizes.tobytes()], "anchor": [runs.anchor[at].tobytes()], "data": [data.tobytes()], "hashed": [hashed], "gone": [b""]})
+            if len(gone):
                 yield pa.RecordBatch.from_pydict({
-                    "part": [part], "block": [row["block"].as_py()], "owner": [owner[at].tobytes()], "start": [runs.start[at].tobytes()],
-                    "size": [sizes.tobytes()], "anchor": [runs.anchor[at].tobytes()], "data": [text.data[batches.ragged(runs.start[at], sizes)].tobytes()]})
+                    "part": [(block + (block >> 32)) % parts], "block": [block], **dict.fromkeys(("owner", "start", "size", "anchor", "data"), [b""]), "hashed": [False], "gone": [gone.tobytes()]})
 
-    return with_found(blocks, marks, "marks", "inner").mapInArrow(find, "part bigint, block bigint, owner binary, start binary, size binary, anchor binary, data binary")
+    return with_found(blocks, marks, "marks", "inner").mapInArrow(
+        find, "part bigint, block bigint, owner binary, start binary, size binary, anchor binary, data binary, hashed boolean, gone binary")
 
 
 def suffix_array(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -277,18 +327,25 @@ def repeats_in_part(table: pa.Table, length: int) -> pa.Table:
     """Windows of a part's runs that also start earlier, as ranges per block."""
     column = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
     owner, start, size, anchor, data = (column(n, k) for n, k in (("owner", np.int64), ("start", np.int64), ("size", np.int64), ("anchor", np.uint64), ("data", np.uint8)))
-    block = np.repeat(table["block"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["start"]])
-    begin = np.cumsum(size) - size
+    counts = [len(x.as_buffer()) // 8 for x in table["start"]]
+    block, hashed = np.repeat(table["block"].to_numpy(), counts), np.repeat(table["hashed"].to_numpy(), counts)
+    # Single windows have a hash for their bytes, and another one as anchor.
+    width = np.where(hashed, 8, size)
+    begin = np.cumsum(width) - width
     by = np.lexsort((start, block, owner))
     # Equal runs first: all but the earliest go as a whole.
-    codes = batches.pieces(data, np.ones(len(data), bool), size).dictionary_encode().indices.to_numpy().astype(np.int64)
+    codes = batches.pieces(data, np.ones(len(data), bool), width).dictionary_encode().indices.to_numpy().astype(np.int64)
+    codes = codes * len(codes) + np.unique(anchor, return_inverse=True)[1]
     earliest = np.sort(np.unique(codes[by], return_index=True)[1])
     again = np.ones(len(by), bool)
     again[earliest] = False
     gone = by[again]
     spans = [(block[gone], start[gone], start[gone] + size[gone] - length + 1)]
+    within = column("gone", np.int64).reshape(-1, 2)
+    spans.append((np.repeat(table["block"].to_numpy(), [len(x.as_buffer()) // 16 for x in table["gone"]]), within[:, 0], within[:, 1]))
     # Runs that differ but share an anchor may share windows.
     left = by[earliest]
+    left = left[~hashed[left]]
     _, place, count = np.unique(anchor[left], return_inverse=True, return_counts=True)
     left = left[count[place] > 1]
     total = np.cumsum(np.bincount(np.unique(anchor[left], return_inverse=True)[1], size[left]))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import repeats
-from text_rows import docs, nothing
+from text_rows import docs, nothing, prose
 
 
 def by_definition(rows, length):
@@ -37,6 +37,27 @@ def test_small_blocks_and_sorts_change_nothing(docs, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == by_definition([tuple(r) for r in rows.collect()], 100)
 
 
+def test_windows_compared_one_by_one_change_nothing(docs, monkeypatch):
+    rows = docs.where("doc_id <> 30").select("doc_id", "text")
+    monkeypatch.setattr(repeats, "SORT_BYTES", 0)
+    found = repeats.remove_repeats(rows)
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == by_definition([tuple(r) for r in rows.collect()], 100)
+
+
+def test_copies_of_a_passage_do_not_gather(spark):
+    passage = prose(5, 30)
+    rows = [(k, f"{prose(2 * k + 100, 25)} {passage} {prose(2 * k + 101, 25)}") for k in range(4000)]
+    copies = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    blocks = repeats.to_blocks(copies).select(repeats.TEXTS)
+    together = Counter()
+    for row in repeats.shared_runs(blocks, repeats.repeated_anchors(blocks, 100, 2), 100, 2).collect():
+        for anchor, size in zip(np.frombuffer(row.anchor, np.uint64).tolist(), np.frombuffer(row["size"], np.int64).tolist()):
+            together[anchor] += size
+    assert max(together.values()) <= repeats.SORT_BYTES
+    found = repeats.remove_repeats(copies)
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == by_definition(rows, 100)
+
+
 def test_empty_table_and_clashing_columns(docs, nothing):
     assert repeats.remove_repeats(nothing).collect() == []
     found = repeats.remove_repeats(docs.selectExpr("*", "'x' as kept", "1 as n_bytes"))
