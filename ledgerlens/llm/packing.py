@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,6 @@ from ledgerlens.llm.tokens import encode_column
 GROUP_PIECES = 4096
 #: Branches that the search of one group tries before it keeps the incumbent.
 MOST_BRANCHES = 2000
-#: Different lengths up to which all fillings of a sequence are enumerated, and most fillings tried for one.
-FEW_LENGTHS, MOST_FILLINGS = 16, 256
 
 PIECES = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint", "ids": "binary"}
 
@@ -75,46 +74,54 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def completions(counts: dict[int, int], sizes: list[int], room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room``, fullest first: none leaves space for a length still there.
-
-    With few different lengths these are all such fillings.  With many, each length is
-    tried as the first one, followed by the largest that fit; a filling without waste
-    ends the enumeration, as it dominates the rest.
-    """
+def fillings(counts: dict[int, int], sizes: list[int], room: int) -> Iterator[tuple[int, ...]]:
+    """Undominated ways to fill ``room``, fullest first: none leaves space for a length still there."""
     fitting = [s for s in sizes[:bisect_left(sizes, room + 1)] if counts[s]]
-    if not fitting:
-        return [()]
-    found: set[tuple[int, ...]] = set()
-
-    def extend(filling: tuple[int, ...], left: int, top: int) -> None:
-        """All maximal fillings that go on with lengths up to number ``top``."""
-        if len(found) >= MOST_FILLINGS:
+    # Bit t of reach[k] tells whether the lengths from number k on can sum to t.
+    reach, mask = [1], (2 << room) - 1
+    for length in reversed(fitting):
+        sums, copies, step = reach[-1], min(counts[length], room // length), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << step * length & mask
+            copies, step = copies - step, 2 * step
+        reach.append(sums)
+    reach.reverse()
+
+    def exact(total: int, start: int) -> Iterator[tuple[int, ...]]:
+        """All fillings that sum to ``total`` with lengths from number ``start`` on, those of large pieces first."""
+        if not total:
+            yield ()
             return
-        spare = next((s for s in fitting if counts[s] > filling.count(s)), room + 1)
-        if spare > left:
-            found.add(filling)
+        for k in range(bisect_left(fitting, total + 1) - 1, start - 1, -1):
+            for copies in range(1, min(counts[fitting[k]], total // fitting[k]) + 1):
+                rest = total - copies * fitting[k]
+                if reach[k + 1] >> rest & 1:
+                    for others in exact(rest, k + 1):
+                        yield (*others, *[fitting[k]] * copies)
+
+    # A filling that wastes some room holds every piece that would fit there.
+    small, held = 0, 0
+    for waste in range(room + 1):
+        while small < len(fitting) and fitting[small] <= waste:
+            held += counts[fitting[small]] * fitting[small]
+            small += 1
+        rest = room - waste - held
+        if rest < 0:
             return
-        for k in range(top, -1, -1):
-            if fitting[k] <= left and counts[fitting[k]] > filling.count(fitting[k]):
-                extend((*filling, fitting[k]), left - fitting[k], k)
-
-    if len(fitting) <= FEW_LENGTHS:
-        extend((), room, len(fitting) - 1)
-    else:
-        for first in reversed(fitting):
-            filling, left = (first,), room - first
-            at = bisect_left(fitting, left + 1) - 1
-            while at >= 0:
-                if counts[fitting[at]] > filling.count(fitting[at]):
-                    filling, left = (*filling, fitting[at]), left - fitting[at]
-                    at = min(at, bisect_left(fitting, left + 1) - 1)
-                else:
-                    at -= 1
-            found.add(tuple(sorted(filling, reverse=True)))
-            if not left or len(found) >= MOST_FILLINGS:
-                break
-    return sorted(found, key=lambda f: (-sum(f), len(f), [-x for x in f]))
+        if reach[small] >> rest & 1:
+            forced = [s for s in reversed(fitting[:small]) for _ in range(counts[s])]
+            for others in exact(rest, small):
+                yield (*others, *forced)
+
+
+def completions(counts: dict[int, int], sizes: list[int], room: int) -> Iterator[tuple[int, ...]]:
+    """:func:`fillings`, without keeping its table while only the first is in use.
+
+    ``counts`` must be the same whenever the next filling is taken.
+    """
+    yield next(fillings(counts, sizes, room))
+    yield from islice(fillings(counts, sizes, room), 1, None)
 
 
 def pack_lengths(lengths: list[int], capacity: int, branches: int = MOST_BRANCHES) -> list[list[int]]:
@@ -136,7 +143,7 @@ def pack_lengths(lengths: list[int], capacity: int, branches: int = MOST_BRANCHE
     def open_bin() -> None:
         largest = next(s for s in reversed(sizes) if counts[s])
         counts[largest] -= 1
-        levels.append((largest, iter(completions(counts, sizes, capacity - largest))))
+        levels.append((largest, completions(counts, sizes, capacity - largest)))
 
     if left:
         open_bin()

@@ -62,6 +62,14 @@ def test_packing_beats_best_fit_where_it_can():
     assert sorted(x for b in packing.pack_lengths(lengths, 10) for x in b) == sorted(lengths)
 
 
+def test_packing_tries_every_filling_of_many_lengths():
+    counts = dict.fromkeys([58, 40, 35, 25, *range(61, 100, 2)], 1)
+    assert (40, 35, 25) in packing.completions(counts, sorted(counts), 100)
+    # Full sequences of three pieces each, with more than a thousand different lengths.
+    lengths = [x for k in range(1400) for x in (700 + k % 601, 300 + k * 7 % 311, 1048 - k % 601 - k * 7 % 311)]
+    assert len(packing.best_fit(lengths, 2048)) > len(packing.pack_lengths(lengths, 2048)) == 1400
+
+
 def test_byte_tokens_equal_the_public_library(docs, nothing, tokenizers):
     import tiktoken
     from pyspark.sql import functions as F
