@@ -35,6 +35,22 @@ FIRST_NAMES = [
     "иван пётр сергей алексей дмитрий николай андрей михаил".split(),
 ]
 
+#: The gender and script list of each first name.
+LISTS = {name: names for names in FIRST_NAMES for name in names}
+CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ]"
+FIRST = rf"(?:{'|'.join(sorted({form for name in LISTS for form in (name.capitalize(), name.upper())}))})\b"
+#: A last name, also a double one, after any further first names, initials and patronymics.
+LAST = rf"(?: {FIRST}| {CAPITAL}\.| {CAPITAL}[а-яё]+(?:вич|вна|чна)\b)* {CAPITAL}[^\W\d_]+(?:['’-]{CAPITAL}[^\W\d_]+)*"
+#: Titles before a name, and those that only a capitalised name follows, as they have other uses.
+TITLES = ["Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr.", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"]
+CAPITAL_TITLES = ["Dr", "Prof", "Prof.", *(t for word in ("г-н", "г-на", "г-ну", "г-жа", "г-жи", "г-же", "господин", "господина", "господину", "госпожа", "госпожи", "госпоже", "доктор", "доктора") for t in (word, word.capitalize()))]
+
+
+def after(titles: list[str]) -> str:
+    """Matches the place after one of the titles."""
+    return "(?:" + "|".join(rf"(?<=\b{re.escape(title)} )" for title in titles) + ")"
+
+
 #: What is looked for, in the order of preference where two kinds begin at the same place.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -44,13 +60,15 @@ KINDS = {
     "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])|(?<![\w+])\+\d{8,15}(?!\d)",
-    "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bMonsieur )|(?<=\bMadame )|(?<=\bSeñor )|(?<=\bSeñora ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
+    "name": rf"(?<= )(?:{after(TITLES)}|(?={CAPITAL}){after(CAPITAL_TITLES)})[^\W\d_]+(?:['’-]{CAPITAL}[^\W\d_]+)*(?:{LAST})?|\b{FIRST}(?:-{FIRST})?{LAST}",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 #: A secret written as a number, in either case.
 HEX = re.compile(r"[0-9A-Fa-f]+")
 #: Every entity holds one of these; texts without them are not searched.
-HINT = re.compile(r"\d|@|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?)\b|xox|sk-|gh[pousr]_")
+HINT = re.compile(rf"\d|@|\b(?:{'|'.join(sorted({re.escape(t.rstrip('.')) for t in TITLES + CAPITAL_TITLES}))})\b|xox|sk-|gh[pousr]_|\b{FIRST}")
+#: One word of a name.
+WORD = re.compile(r"(?P<name>[^\W\d_]+)")
 
 
 def passes_check_digit(digits: str) -> bool:
@@ -109,15 +127,19 @@ def refilled(text: str, digits: str) -> str:
 
 def person(name: str, key: bytes) -> str:
     """A name's surrogate word by word, so a surname alone keeps its surrogate."""
-    words = []
-    for word in name.split(" "):
-        names = next((n for n in FIRST_NAMES if word.lower() in n), None)
+    def other(match: re.Match) -> str:
+        word = match.group()
+        names = LISTS.get(word.lower())
         if names:
-            other = names[permuted(names.index(word.lower()), (1, len(names)), key, f"name|{names[0]}")]
-            words.append(other.upper() if word.isupper() else other.capitalize())
-        else:
-            words.append(exchanged(word, key, "name"))
-    return " ".join(words)
+            found = names[permuted(names.index(word.lower()), (1, len(names)), key, f"name|{names[0]}")]
+            return found.upper() if word.isupper() else found.capitalize()
+        found = exchanged(word, key, "name")
+        # First names are surrogates of first names only.
+        while found.lower() in LISTS:
+            found = exchanged(found, key, "name")
+        return found
+
+    return WORD.sub(other, name)
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -149,11 +171,21 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 
 def entities(text: str) -> Iterator[re.Match]:
-    """Personal data and secrets of a text, from left to right."""
-    if HINT.search(text):
-        for match in PATTERN.finditer(text):
-            if match.lastgroup != "card" or passes_check_digit(re.sub(r"[^0-9]", "", match.group())):
-                yield match
+    """Personal data and secrets of a text, from left to right.
+
+    Where a name is found, its capitalised words are names in the whole text.
+    """
+    if not HINT.search(text):
+        return
+    found = [m for m in PATTERN.finditer(text) if m.lastgroup != "card" or passes_check_digit(re.sub(r"[^0-9]", "", m.group()))]
+    known = {word for m in found if m.lastgroup == "name" for word in WORD.findall(m.group()) if len(word) > 1 and word[0].isupper()}
+    end = 0
+    for match in [*found, None]:
+        if known:
+            yield from (m for m in WORD.finditer(text, end, match.start() if match else len(text)) if m.group() in known)
+        if match:
+            yield match
+            end = match.end()
 
 
 def replaced(text: str, key: bytes) -> tuple[str, list[dict]]:

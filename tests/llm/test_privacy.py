@@ -35,6 +35,18 @@ def test_one_person_keeps_one_surrogate():
     assert re.sub(r"\D", "", numbers.split(" or ")[0])[1:] == re.sub(r"\D", "", numbers.split(" or ")[1])
 
 
+def test_names_are_found_without_titles_and_in_later_mentions(spark):
+    # People made up for the test.
+    text = "Mr. John Smith came. Smith said that Anna Maria Keller-Braun and Dr Weber left. Keller and Weber agree. Г-н Сидоров и Иван Петрович Орлов ушли, Орлов первым."
+    changed, found = privacy.replaced(text, KEY)
+    assert not re.search("John|Smith|Anna|Maria K|Keller|Braun|Weber|Сидоров|Иван|Петрович|Орлов", changed)
+    assert {e["kind"] for e in found} == {"name"} and len(found) == 9
+    old, new = (re.findall(r"\w+", t) for t in (text, changed))
+    assert len(set(zip(old, new))) == len(set(old)) == len(set(new))
+    assert [b for a, b in zip(old, new) if a[0].islower()] == [a for a in old if a[0].islower()]
+    assert privacy.collisions(spark.createDataFrame([(text,)], "text string"), KEY).isEmpty()
+
+
 def test_permutation_is_one_to_one_without_fixed_points():
     for sizes in ((1, 2), (3, 5), (10, 100), (26, 1)):
         n = sizes[0] * sizes[1]
