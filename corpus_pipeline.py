@@ -47,7 +47,7 @@ def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids in pieces, with the sequence and offset of each."""
     pieces = packing.token_pieces(docs.select("doc_id", "text"), jobs.tokenizer("word_bpe_49k.json"), jobs.SEQUENCE_END, jobs.SEQUENCE_LENGTH, keep_ids=True)
-    return packing.pack(pieces, jobs.SEQUENCE_LENGTH)
+    return packing.pack(pieces, jobs.SEQUENCE_LENGTH, packing.group_count(docs))
 
 
 STAGES = [

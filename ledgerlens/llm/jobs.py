@@ -104,7 +104,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of a document in sequences of equal length."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE_LENGTH)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_LENGTH)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_LENGTH, packing.group_count(docs))
 
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

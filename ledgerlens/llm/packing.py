@@ -17,14 +17,16 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import batches
 from ledgerlens.llm.tokens import encode_column
 
-#: Pieces that one group holds on average; each group wastes less than one sequence more than a joint packing.
-GROUP_PIECES = 4096
+#: Tokens that one group holds on average; each group wastes less than one sequence more than a joint packing.
+GROUP_TOKENS = 1 << 21
+#: Tokens that a piece counts beyond its own, so that very short ones do not make a group large.
+PIECE_COST = 16
 #: Branches that the search of one group tries before it keeps the incumbent.
 MOST_BRANCHES = 2000
 
@@ -192,14 +194,25 @@ def places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def group_count(docs: DataFrame) -> int:
+    """Groups for the pieces of ``docs``, judged by the bytes of their texts, which takes no tokenizing."""
+    return groups_of(docs, F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
+
+
+def groups_of(rows: DataFrame, tokens: Column) -> int:
+    """Groups of bounded size for rows of so many tokens."""
+    return max(1, round((rows.agg(F.sum(tokens + PIECE_COST)).first()[0] or 0) / GROUP_TOKENS))
+
+
+def pack(pieces: DataFrame, capacity: int, groups: int | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; column ``length`` must lie between 1 and ``capacity``.
 
     Pieces are dealt to groups at random but reproducibly, so no key can make a group
-    large.  Sequences have no gaps: offsets run on from piece to piece.
+    large.  Their number is taken from the lengths, which computes ``pieces`` once more,
+    unless ``groups`` gives it.  Sequences have no gaps: offsets run on from piece to piece.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    groups = groups or groups_of(pieces, F.col("length"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

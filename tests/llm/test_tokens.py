@@ -70,6 +70,12 @@ def test_packing_tries_every_filling_of_many_lengths():
     assert len(packing.best_fit(lengths, 2048)) > len(packing.pack_lengths(lengths, 2048)) == 1400
 
 
+def test_short_pieces_leave_few_sequences_part_filled(spark):
+    pieces = spark.range(50_000).selectExpr("id", "15 + id % 11 as length")
+    tokens = pieces.agg({"length": "sum"}).first()[0]
+    assert packing.pack(pieces, 4096).select("sequence_id").distinct().count() <= -(-tokens // 4096) + 1
+
+
 def test_byte_tokens_equal_the_public_library(docs, nothing, tokenizers):
     import tiktoken
     from pyspark.sql import functions as F
