@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, fingerprints, jaccard_join, packing, privacy, quality, repeats, sharding, token_files, toxicity
+from ledgerlens.llm import byte_bpe, fingerprints, jaccard_join, manifest, packing, privacy, quality, repeats, sharding, token_files, toxicity
 from ledgerlens.sources.workspace import fresh_folder
 
 #: Ids that end a document in token files and in packed sequences, and the length of a sequence.
@@ -114,3 +114,15 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.encode(table(spark, tables_dir, "documents"), ranks).select(
         "doc_id", F.size(ids).cast("bigint").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and what its proofs say once line feeds are deleted from half of them."""
+    docs = table(spark, tables_dir, "documents")
+    leaf = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, leaf(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf(F.col("text")))
+    root, proofs = manifest.build(docs, "source", "doc_id", leaf(F.col("text")), {"doc_id": F.col("doc_id"), "found": tampered})
+    checked = manifest.verify(proofs.withColumnsRenamed({"leaf": "original"}).withColumn("leaf", F.col("item.found")), root)
+    return checked.select(
+        "item.doc_id", F.col("original").alias("leaf"), "subroot", F.lit(root).alias("root"), manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", "verified")
