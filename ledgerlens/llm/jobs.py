@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, fingerprints, jaccard_join, manifest, packing, privacy, quality, repeats, sharding, token_files, toxicity
+from ledgerlens.llm import byte_bpe, fingerprints, jaccard_join, manifest, ngram_model, packing, privacy, quality, repeats, sharding, token_files, toxicity
 from ledgerlens.sources.workspace import fresh_folder
 
 #: Ids that end a document in token files and in packed sequences, and the length of a sequence.
@@ -126,3 +126,12 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select(
         "item.doc_id", F.col("original").alias("leaf"), "subroot", F.lit(root).alias("root"), manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
         "folded_root", "verified")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model that learns from all but a held-out seventh."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
