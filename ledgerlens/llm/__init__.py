@@ -14,4 +14,7 @@ subpackage.
 * ``token_files`` - entropy-coded token files.
 * ``byte_bpe`` - byte-level BPE encoding and decoding.
 * ``packing`` - packs documents into fixed-length sequences.
+* ``manifest`` - Merkle digest of a dataset with a proof for every row.
+* ``alignment`` - which tokens of two tokenizers stand for the same text.
+* ``ngram_model`` - Kneser-Ney language model that scores texts.
 """

@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, fingerprints, jaccard_join, manifest, ngram_model, packing, privacy, quality, repeats, sharding, token_files, toxicity
+from ledgerlens.llm import alignment, byte_bpe, fingerprints, jaccard_join, manifest, ngram_model, packing, privacy, quality, repeats, sharding, token_files, toxicity
 from ledgerlens.sources.workspace import fresh_folder
 
 #: Ids that end a document in token files and in packed sequences, and the length of a sequence.
@@ -135,3 +135,9 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ngram_model.train(docs.where(~held_out))
     return ngram_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document, and how usual these overlaps are in all documents."""
+    aligned = alignment.align(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    return alignment.score_links(aligned, alignment.link_counts(aligned))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import batches
 from ledgerlens.llm.hash_tables import HashTable, mounted, part_of
+from ledgerlens.llm.sorted_counts import merged, packed, unpacked
 from ledgerlens.sources.workspace import fresh_folder
 
 #: Words of the longest n-grams.
@@ -84,32 +85,6 @@ def owners(ids: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarra
     return own, np.where(spread, parts + part_of(own, parts), home), context, np.where(spread, parts + home, home)
 
 
-def merged(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct columns of ``ids`` in ascending order, with their counts added up."""
-    if not len(counts):
-        return ids, counts
-    order = np.lexsort(ids[::-1])
-    ids = ids[:, order]
-    fresh = np.ones(len(counts), bool)
-    fresh[1:] = (ids[:, 1:] != ids[:, :-1]).any(axis=0)
-    return ids[:, fresh], np.add.reduceat(counts[order], np.flatnonzero(fresh))
-
-
-def packed(ids: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted n-grams with counts, byte by byte of equal weight, which compresses well."""
-    table = np.vstack([ids, counts[None]]).astype(np.int64, order="C")
-    table[0, 1:] -= table[0, :-1].copy()
-    return pa.compress(np.ascontiguousarray(table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)), "zstd", asbytes=True)
-
-
-def unpacked(data: pa.Buffer, size: int, rows: int) -> np.ndarray:
-    """The n-grams of a block, with their counts in the last of ``rows`` rows."""
-    plain = np.frombuffer(pa.decompress(data, rows * size * 8, "zstd"), np.uint8).reshape(rows, 8, size)
-    table = np.ascontiguousarray(plain.transpose(0, 2, 1)).view(np.int64).reshape(rows, size)
-    table[0] = np.cumsum(table[0])
-    return table
-
-
 def blocks(level: int, ids: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each part that owns some of the sorted n-grams."""
     order = np.argsort(owner, kind="stable")
