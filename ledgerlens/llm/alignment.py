@@ -33,8 +33,8 @@ from ledgerlens.llm.hash_tables import HashTable, mounted, part_of
 from ledgerlens.llm.sorted_counts import merged, packed, unpacked
 from ledgerlens.sources.workspace import fresh_folder
 
-#: Entries that a product expands at once, and links whose counts one part of the lookup table holds.
-AT_ONCE, PART_LINKS = 4 << 20, 1 << 20
+#: Text bytes aligned together, entries that a product expands at once, and links whose counts one part of the lookup table holds.
+SLICE_BYTES, AT_ONCE, PART_LINKS = 1 << 20, 1 << 20, 1 << 20
 #: Per-text numbers that ``align`` stores.
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -230,7 +230,7 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(batch_iter):
+        for batch in batches.slices(batch_iter, limit=SLICE_BYTES):
             found = encode(batch.column("text"), a_path, b_path)
             n = batch.num_rows
             owner = np.repeat(np.arange(n), np.diff(found.a.bounds))
