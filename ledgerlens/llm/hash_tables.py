@@ -16,6 +16,9 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
+
+from ledgerlens.llm.batches import mix
 
 #: Entries that one cell holds on average.
 CELL = 32
@@ -53,6 +56,14 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal hashes as equal numbers from 0, and where each number first occurs."""
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    first = np.zeros(int(codes.max(initial=-1)) + 1, np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return codes, first
+
+
 class HashTable(NamedTuple):
     """``folder`` holds the arrays of ``parts`` parts; ``name`` tells tables in one folder apart."""
 
@@ -73,10 +84,11 @@ class HashTable(NamedTuple):
         """
         cells = self.cells(hashes, len(hashes))
         order = np.argsort(cells << np.uint64(32) | hashes & LOW)
-        distinct, codes = np.unique(values, axis=0, return_inverse=True)
+        codes, first = numbered(functools.reduce(lambda found, row: mix(found + row.astype(np.uint64) + np.uint64(1)), values.reshape(len(hashes), -1).T, np.zeros(len(hashes), np.uint64)))
+        distinct = values[first]
         starts = np.searchsorted(cells[order], np.arange(len(hashes) // CELL + 2, dtype=np.uint64))
         save(self.file(part, "keys"), (hashes & LOW).astype(np.uint32)[order])
-        save(self.file(part, "codes"), codes.reshape(-1)[order].astype(np.min_scalar_type(max(len(distinct) - 1, 0))))
+        save(self.file(part, "codes"), codes[order].astype(np.min_scalar_type(max(len(distinct) - 1, 0))))
         save(self.file(part, "values"), distinct)
         save(self.file(part, "cells"), starts.astype(np.uint32))
         return order

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import batches
-from ledgerlens.llm.hash_tables import HashTable, mounted, part_of
+from ledgerlens.llm.hash_tables import HashTable, mounted, numbered, part_of
 from ledgerlens.llm.sorted_counts import merged, packed, unpacked
 from ledgerlens.sources.workspace import fresh_folder
 
@@ -80,7 +80,7 @@ def owners(ids: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarra
     context, own = ids_hash(ids[:-1]), ids_hash(ids)
     spread = np.ones(ids.shape[1], bool)
     for row in ids[:-1]:
-        spread &= np.isin(row, frequent)
+        spread &= frequent[np.minimum(np.searchsorted(frequent, row), len(frequent) - 1)] == row
     home = part_of(context, parts)
     return own, np.where(spread, parts + part_of(own, parts), home), context, np.where(spread, parts + home, home)
 
@@ -267,7 +267,7 @@ def probabilities(model: Model, ids: np.ndarray) -> np.ndarray:
 
 def distinct(table: HashTable, hashes: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
     """Values of all hashes, looking up each different one once."""
-    _, first, codes = np.unique(hashes, return_index=True, return_inverse=True)
+    codes, first = numbered(hashes)
     return table.find(hashes[first], owner[first], width)[1][codes]
 
 

@@ -6,15 +6,26 @@ import numpy as np
 import pyarrow as pa
 
 
+def sort_key(ids: np.ndarray) -> np.ndarray:
+    """One number per column of ``ids`` that sorts like the column; rows after the first must not be negative."""
+    key = ids[0]
+    for row in ids[1:]:
+        bits = int(row.max(initial=0)).bit_length()
+        if int(key.max(initial=0)).bit_length() + bits > 63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key << bits | row
+    return key
+
+
 def merged(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct columns of ``ids`` in ascending order, with their counts added up."""
     if not len(counts):
         return ids, counts
-    order = np.lexsort(ids[::-1])
-    ids = ids[:, order]
-    fresh = np.ones(len(counts), bool)
-    fresh[1:] = (ids[:, 1:] != ids[:, :-1]).any(axis=0)
-    return ids[:, fresh], np.add.reduceat(counts[order], np.flatnonzero(fresh))
+    key = sort_key(ids)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return ids[:, order[first]], np.add.reduceat(counts[order], first)
 
 
 def packed(ids: np.ndarray, counts: np.ndarray) -> bytes:
