@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,3 +157,100 @@ def interpolated_percentiles(values: DataFrame, col: str, qs,
         a, b = stats[lo_k], stats[hi_k]
         out[q] = a if lo_k == hi_k else a + (b - a) * (pos - lo_k)
     return out, n
+
+
+def order_statistics_by_day(states: DataFrame, col: str, ranks, days: int, buckets: int = 4096,
+                            collect_limit: int = 4096) -> tuple[list[dict[int, float]], list[int]]:
+    """Exact order statistics of a changing population, for each of the days 1 to ``days``.
+
+    A state holds a value of ``col`` from ``day`` to the day before ``until``.  ``ranks`` gives the wanted
+    zero-based ranks for a population size.  Returns the values by rank and the population size per day.
+
+    The search is that of ``order_statistics``, for all days at once: each value enters its bucket on one day
+    and leaves it on another, so the buckets' sizes of every day follow from their sizes of the day before.
+    """
+    change = F.explode(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))
+    data = (states.select(F.col(col).cast("double").alias("v"), "day", "until").where(F.col("v").isNotNull() & ~F.isnan("v"))
+            .select("v", change.alias("e")).select("v", F.col("e.day").alias("day"), F.col("e.n").alias("n"))
+            .groupBy("v", "day").agg(F.sum("n").alias("n")).where("n != 0").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        lo, hi, held = data.agg(F.min("v"), F.max("v"), F.count(F.lit(1))).first()
+        moves = {r["day"]: r["n"] for r in data.groupBy("day").agg(F.sum("n").alias("n")).collect()}  # one row per day
+        sizes = list(np.cumsum([moves.get(d, 0) for d in range(1, days + 1)], dtype=np.int64).tolist())
+        found: list[dict[int, float]] = [{} for _ in sizes]
+        # Per open range of values: its number of changes, and what is sought in it as (day, rank, rank within the range).
+        open_ranges = {(lo, hi): (held, [(d, k, k) for d, n in enumerate(sizes) for k in ranks(n) if 0 <= k < n])}
+        while open_ranges := {r: x for r, x in open_ranges.items() if x[1]}:
+            for (lo, hi), (_, sought) in list(open_ranges.items()):
+                if lo == hi:
+                    for d, k, _ in sought:
+                        found[d][k] = lo
+                    del open_ranges[lo, hi]
+            if not open_ranges:
+                break
+            exact = sum(held for held, _ in open_ranges.values()) <= collect_limit
+            cells = _changes_per_cell(data, list(open_ranges), None if exact else max(16, buckets // len(open_ranges)))
+            narrowed: dict[tuple, tuple] = {}
+            for i, (_, sought) in enumerate(open_ranges.values()):
+                bounds, held, counts = _sizes_by_day(cells.get(i, []), days)
+                for d, k, local in sought:
+                    below = np.cumsum(counts[:, d])
+                    j = int(np.searchsorted(below, local, "right"))
+                    entry = narrowed.setdefault(bounds[j], (held[j], []))
+                    entry[1].append((d, k, local - int(below[j] - counts[j, d])))
+            if not exact and all(r in open_ranges and narrowed[r][0] == open_ranges[r][0] for r in narrowed):
+                raise ArithmeticError("quantile search made no progress; the values are not finite numbers")
+            open_ranges = narrowed
+        return found, sizes
+    finally:
+        data.unpersist()
+
+
+def _changes_per_cell(data: DataFrame, ranges, buckets: int | None) -> dict[int, list]:
+    """Changes per range, cell and day; cells are single values without ``buckets``."""
+    which = cell = None
+    for i, (lo, hi) in enumerate(ranges):
+        inside = F.col("v").between(lo, hi)
+        place = (F.col("v") if buckets is None else
+                 F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2) * buckets), F.lit(buckets - 1)).cast("double"))
+        which = F.when(inside, F.lit(i)) if which is None else which.when(inside, F.lit(i))
+        cell = F.when(inside, place) if cell is None else cell.when(inside, place)
+    rows = (data.select(which.alias("r"), cell.alias("cell"), "v", "day", "n").where(F.col("r").isNotNull())
+            .groupBy("r", "cell", "day").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("held"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
+    out: dict[int, list] = {}
+    for row in rows:
+        out.setdefault(row["r"], []).append(row)
+    return out
+
+
+def _sizes_by_day(rows: list, days: int):
+    """Value bounds and number of changes of each cell in ascending order, and its size on each day."""
+    cells: dict[float, list] = {}
+    for row in rows:
+        cells.setdefault(row["cell"], []).append(row)
+    order = sorted(cells)
+    counts = np.zeros((len(order), days + 2), np.int64)
+    for j, c in enumerate(order):
+        for row in cells[c]:
+            counts[j, row["day"] - 1] += row["n"]
+    bounds = [(min(r["lo"] for r in cells[c]), max(r["hi"] for r in cells[c])) for c in order]
+    return bounds, [sum(r["held"] for r in cells[c]) for c in order], np.cumsum(counts, axis=1)
+
+
+def interpolated_percentile_by_day(states: DataFrame, col: str, q: float, days: int) -> list[float | None]:
+    """The exact, linearly interpolated quantile ``q`` on each of the days 1 to ``days``; None without values.
+
+    States are those of ``order_statistics_by_day``; the position is ``interpolated_percentiles``'s.
+    """
+    def position(n: int) -> float:
+        return (n - 1) * (q * 100) / 100
+
+    found, sizes = order_statistics_by_day(states, col, lambda n: {math.floor(position(n)), math.ceil(position(n))}, days)
+    out: list[float | None] = []
+    for values, n in zip(found, sizes):
+        if n == 0:
+            out.append(None)
+            continue
+        below, above = values[math.floor(position(n))], values[math.ceil(position(n))]
+        out.append(below + (above - below) * (position(n) - math.floor(position(n))) if below != above else below)
+    return out

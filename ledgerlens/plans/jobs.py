@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, kpis, movement
+from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, history, kpis, movement
 from ledgerlens.operators import profiling, quality, reports, structuring, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
@@ -527,3 +527,8 @@ def alert_changes_after_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments of both networks that may carry labelled fraud money, with their hops from its source."""
     return trail.fraud_money_trail(_both_networks(spark, tables_dir))
+
+
+def daily_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and rule: alerts that day's screening would have raised, and accounts flagged for the first time."""
+    return history.daily_alert_history(_ledger(spark, tables_dir), fresh_folder(spark, "sender-states"))

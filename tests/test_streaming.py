@@ -87,3 +87,46 @@ def test_a_far_future_step_hides_no_later_pair(spark):
     rule.process(ledger_from_rows(spark, batches[2]), 2)  # replayed after a failure
     assert bag(rule.alerts()) == bag(movement.rapid_movement_alerts(ledger_from_rows(spark, sum(batches, []))))
     assert rule.alerts().count() == 1
+
+
+def late_batches():
+    """Made-up payments (bucket, arrival hour): bucket 0 closes with the third batch and gets a late payment in the fourth."""
+    pay = lambda t, s, hour, who="A", to="X": (t, s, "TRANSFER", 6000.0, who, to, hour)
+    return [[pay(1, 5, 6), pay(2, 6, 6, to="Y")], [pay(3, 80, 81), pay(4, 7, 82, "B")], [pay(5, 310, 311)], [pay(6, 9, 320, "B", "Z"), pay(7, 311, 320)], [pay(8, 320, 330)]]
+
+
+def arriving(spark, rows):
+    return ledger_from_rows(spark, [r[:6] for r in rows]).drop("received_at").join(
+        spark.createDataFrame([(r[0], r[6]) for r in rows], "txn_id bigint, hour int"), "txn_id").withColumn(
+        "received_at", F.expr("timestamp'2026-03-01 00:00:00+00:00' + make_interval(0,0,0,0,hour)")).drop("hour")
+
+
+def closed_state(rule):
+    return sorted((r["bucket"], r["account_id"], r["payments"], r["total"], r["receivers"]) for r in rule.closed_buckets().collect())
+
+
+CLOSED = [(0, "A", 2, 12000.0, ["X", "Y"]), (0, "B", 2, 12000.0, ["X", "Z"])]
+
+
+@pytest.mark.parametrize("stop_before", ["_switch", "_drop_partials"])
+def test_closed_buckets_survive_a_stop_at_any_point(spark, monkeypatch, stop_before):
+    """Each batch that merges stops once, before the switch or before partials are removed, and is replayed by a new process."""
+    state, rows = fresh_folder(spark, "stream-test"), []
+    for number, batch in enumerate(late_batches()):
+        records = arriving(spark, batch)
+
+        def fail(*_):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(StructuringStream, stop_before, fail)
+            try:
+                StructuringStream(spark, state).process(records, number)
+            except RuntimeError:
+                pass
+        rule = StructuringStream(spark, state)
+        rule.process(records, number)
+        rows += batch
+        assert bag(rule.alerts()) == bag(structuring.structuring_alerts(ledger_from_rows(spark, [r[:6] for r in rows])))
+    assert closed_state(rule) == CLOSED
+    assert {r["bucket"] for r in spark.read.parquet(rule.partials_dir).select("bucket").collect()} == {1, 4}
