@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, history, kpis, movement
-from ledgerlens.operators import profiling, quality, reports, structuring, trail, velocity
+from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
+from ledgerlens.operators import profiling, quality, reports, structuring, taint, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import monitored
@@ -532,3 +532,13 @@ def fraud_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and rule: alerts that day's screening would have raised, and accounts flagged for the first time."""
     return history.daily_alert_history(_ledger(spark, tables_dir), fresh_folder(spark, "sender-states"))
+
+
+def fraud_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores for payments after the last investigated hour, learned from the labels before it."""
+    return fraud_model.fraud_risk_scores(_ledger(spark, tables_dir), fresh_folder(spark, "payment-features"))
+
+
+def tainted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled fraud money that each account of both networks received and still holds."""
+    return taint.tainted_amounts(_both_networks(spark, tables_dir), fresh_folder(spark, "tainted-amounts"))
