@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
-from ledgerlens.operators import profiling, quality, reports, structuring, taint, trail, velocity
+from ledgerlens.operators import profiling, quality, reports, rings, risk_spread, structuring, taint, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import monitored
@@ -542,3 +542,13 @@ def fraud_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tainted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled fraud money that each account of both networks received and still holds."""
     return taint.tainted_amounts(_both_networks(spark, tables_dir), fresh_folder(spark, "tainted-amounts"))
+
+
+def dense_payment_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of senders and receivers of both networks that pay each other unusually densely."""
+    return rings.dense_payment_groups(_both_networks(spark, tables_dir), fresh_folder(spark, "payment-groups"))
+
+
+def alert_risk_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of every account, spread from alerted accounts along payments of both networks."""
+    return risk_spread.alert_risk_spread(_alerts(spark, tables_dir), _both_networks(spark, tables_dir), fresh_folder(spark, "risk-spread"))
