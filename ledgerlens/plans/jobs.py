@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import casework, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
-from ledgerlens.operators import profiling, quality, reports, rings, risk_spread, structuring, taint, trail, velocity
+from ledgerlens.operators import casework, change_points, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
+from ledgerlens.operators import profiling, quality, reports, rings, risk_spread, structuring, summaries, taint, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import monitored
@@ -552,3 +552,13 @@ def dense_payment_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_risk_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of every account, spread from alerted accounts along payments of both networks."""
     return risk_spread.alert_risk_spread(_alerts(spark, tables_dir), _both_networks(spark, tables_dir), fresh_folder(spark, "risk-spread"))
+
+
+def activity_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sender's month, cut into the periods of steady activity that explain its hours best."""
+    return change_points.activity_change_points(_both_networks(spark, tables_dir))
+
+
+def hourly_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, senders and typical amounts of every run of days, from stored summaries of each hour."""
+    return summaries.period_summaries(summaries.store_hourly_summaries(_ledger(spark, tables_dir), fresh_folder(spark, "hourly-summaries")))
