@@ -33,6 +33,7 @@ from ledgerlens.functions.money import cents, money_text
 from ledgerlens.operators.quality import MONTH_START_UTC
 from ledgerlens.operators.structuring import window_text
 from ledgerlens.sources.ledger import scoped_payments
+from ledgerlens.streaming.clock import Clock
 
 
 # One sender's payments to one receiver in one bucket: their number and exact sum.
@@ -88,7 +89,7 @@ class StructuringStream:
         self.groups_dir = f"{state_dir}/groups"
         self.base_dir = f"{state_dir}/base"
         self.switches_dir = f"{state_dir}/switches"
-        self.clock_dir = f"{state_dir}/clock"
+        self.clock = Clock(spark, f"{state_dir}/clock")
         self.window, self.individual_max = window, individual_max
         self.combined_min, self.min_count = combined_min, min_count
         self.close_after, self.start_utc = close_after, start_utc
@@ -139,12 +140,8 @@ class StructuringStream:
         self.compact(self._last_closed(batch, batch_id), batch_id)
 
     def _last_closed(self, batch: DataFrame, batch_id: int) -> int | None:
-        """The last closed bucket, from the latest arrival so far, which is kept in two places in turn."""
-        latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        if batch_id > 0:
-            before = self.spark.read.schema("latest bigint").parquet(f"{self.clock_dir}/slot={(batch_id - 1) % 2}").first()
-            latest = max((x for x in (latest, before["latest"]) if x is not None), default=None)
-        self.spark.createDataFrame([(latest,)], "latest bigint").coalesce(1).write.mode("overwrite").parquet(f"{self.clock_dir}/slot={batch_id % 2}")
+        """The last closed bucket, from the latest arrival so far."""
+        latest = self.clock.advance(batch_id, batch.agg(F.max(F.unix_micros("received_at"))).first()[0])
         if latest is None:
             return None
         start = self.spark.range(1).select(F.unix_micros(F.to_timestamp(F.lit(self.start_utc + "+00:00")))).first()[0]

@@ -13,6 +13,7 @@ from ledgerlens.sources.workspace import fresh_folder
 from ledgerlens.streaming.counts import live_alert_counts
 from ledgerlens.streaming.ingest import start_ingest
 from ledgerlens.streaming.movement import MovementStream
+from ledgerlens.streaming.reactivation import ReactivationStream
 from ledgerlens.streaming.senders import SenderStream
 from ledgerlens.streaming.source import ledger_stream, run_to_end
 from ledgerlens.streaming.structuring import StructuringStream
@@ -130,3 +131,22 @@ def test_closed_buckets_survive_a_stop_at_any_point(spark, monkeypatch, stop_bef
         assert bag(rule.alerts()) == bag(structuring.structuring_alerts(ledger_from_rows(spark, [r[:6] for r in rows])))
     assert closed_state(rule) == CLOSED
     assert {r["bucket"] for r in spark.read.parquet(rule.partials_dir).select("bucket").collect()} == {1, 4}
+
+
+def test_silence_raises_alerts_and_late_payments_withdraw_them(spark):
+    """Made-up payments: A and B wake up at hour 100; others move the clock on; a late payment of B breaks its silence."""
+    state = fresh_folder(spark, "stream-test")
+    big = lambda t, s, who: (t, s, "TRANSFER", 60000.0, who, "X")
+    steps = [([big(1, 10, "A"), big(2, 10, "B"), big(3, 100, "A"), big(4, 100, "B")], []),
+             ([big(5, 129, "C")], []),
+             ([big(6, 130, "C")], [("A", 3), ("B", 4)]),
+             ([big(7, 125, "B")], [("A", 3)]),
+             ([(8, 400, "PAYMENT", 1.0, "A", "X")], [("A", 3)]),
+             ([big(9, 161, "B")], [("A", 3)]),
+             ([big(10, 75, "A"), big(11, 191, "D")], [("B", 9)])]
+    for number, (rows, standing) in enumerate(steps):
+        for _ in range(2):  # each batch is replayed by a new process
+            rule = ReactivationStream(spark, state, parts=2)
+            rule.process(ledger_from_rows(spark, rows), number)
+        assert sorted((r["account_id"], r["txn_id"]) for r in rule.alerts().collect()) == standing
+    assert rule.alerts().collect() == [("B", 9, 161, 36, 60000.0, 191)]
