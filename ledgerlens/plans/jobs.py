@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import casework, change_points, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
+from ledgerlens.operators import cases, casework, change_points, dormancy, evaluation, explorer, extensions, fraud_model, history, kpis, movement
 from ledgerlens.operators import profiling, quality, reports, rings, risk_spread, structuring, summaries, taint, trail, velocity
 from ledgerlens.plans import batch
 from ledgerlens.sources import landing
@@ -562,3 +562,10 @@ def activity_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments, senders and typical amounts of every run of days, from stored summaries of each hour."""
     return summaries.period_summaries(summaries.store_hourly_summaries(_ledger(spark, tables_dir), fresh_folder(spark, "hourly-summaries")))
+
+
+def investigation_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerted accounts grouped into cases by the payments between them, over both networks."""
+    work = fresh_folder(spark, "investigation-cases")
+    alerts = batch.alert_run(spark, _ledger(spark, tables_dir), f"{work}/alerts")
+    return cases.investigation_cases(alerts, _both_networks(spark, tables_dir), work)
