@@ -20,8 +20,10 @@ def clean_amount(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """The amount rounded to cents as an exact decimal; null for null or NaN; an amount that does not fit raises."""
-    return clean_amount(amount).cast(CENTS)
+    """The amount rounded to cents as an exact decimal; null for null or NaN; an infinite amount or one that does not fit raises."""
+    value = clean_amount(amount)
+    endless = F.raise_error(F.lit("NUMERIC_VALUE_OUT_OF_RANGE: an amount is infinite")).cast(CENTS)
+    return F.when(F.abs(value) == float("inf"), endless).otherwise(value.cast(CENTS))
 
 
 def cent_sum(amount: Column) -> Column:

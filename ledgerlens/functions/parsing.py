@@ -18,8 +18,9 @@ FRACTION_PATTERN = r"^[^eE]*\.[0-9]*[1-9][0-9]*\z"
 
 
 def is_numeric(field: Column) -> Column:
-    """True when the trimmed field is a decimal number; false for null."""
-    return F.coalesce(F.trim(field).rlike(NUMBER_PATTERN), F.lit(False))
+    """True when the trimmed field is a decimal number that a DOUBLE can hold; false for null."""
+    text = F.trim(field)
+    return F.coalesce(text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def as_double(field: Column) -> Column:

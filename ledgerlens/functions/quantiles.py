@@ -237,20 +237,21 @@ def _sizes_by_day(rows: list, days: int):
     return bounds, [sum(r["held"] for r in cells[c]) for c in order], np.cumsum(counts, axis=1)
 
 
-def interpolated_percentile_by_day(states: DataFrame, col: str, q: float, days: int) -> list[float | None]:
-    """The exact, linearly interpolated quantile ``q`` on each of the days 1 to ``days``; None without values.
+def interpolated_percentiles_by_day(states: DataFrame, col: str, qs, days: int) -> list[list[float | None]]:
+    """The exact, linearly interpolated quantiles ``qs`` on each of the days 1 to ``days``; None without values.
 
-    States are those of ``order_statistics_by_day``; the position is ``interpolated_percentiles``'s.
+    States are those of ``order_statistics_by_day``; positions are those of ``interpolated_percentiles``.
     """
-    def position(n: int) -> float:
+    def position(n: int, q: float) -> float:
         return (n - 1) * (q * 100) / 100
 
-    found, sizes = order_statistics_by_day(states, col, lambda n: {math.floor(position(n)), math.ceil(position(n))}, days)
-    out: list[float | None] = []
-    for values, n in zip(found, sizes):
+    found, sizes = order_statistics_by_day(states, col, lambda n: {f(position(n, q)) for q in qs for f in (math.floor, math.ceil)}, days)
+
+    def value(values: dict[int, float], n: int, q: float) -> float | None:
         if n == 0:
-            out.append(None)
-            continue
-        below, above = values[math.floor(position(n))], values[math.ceil(position(n))]
-        out.append(below + (above - below) * (position(n) - math.floor(position(n))) if below != above else below)
-    return out
+            return None
+        at = position(n, q)
+        below, above = values[math.floor(at)], values[math.ceil(at)]
+        return below if below == above else below + (above - below) * (at - math.floor(at))
+
+    return [[value(values, n, q) for q in qs] for values, n in zip(found, sizes)]

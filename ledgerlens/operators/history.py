@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import DORMANT_ACTIVITY, RAPID_MOVEMENT, RULE_CODES, STRUCTURING, VELOCITY_SPIKE
 from ledgerlens.functions.money import cents
-from ledgerlens.functions.quantiles import interpolated_percentile_by_day
+from ledgerlens.functions.quantiles import interpolated_percentiles_by_day
 from ledgerlens.operators.movement import hop_pairs, payment_edges
 from ledgerlens.operators.quality import MONTH_START_UTC
 from ledgerlens.sources.ledger import scoped_payments
@@ -78,7 +78,7 @@ def dormancy_spans(states: DataFrame, min_gap: int = 30, min_reactivation_amount
 
 def velocity_spans(states: DataFrame, days: int, percentile: float = 95, min_count: int = 2) -> DataFrame:
     """``account_id, day, until`` for each day on which a sender's total reaches that day's threshold."""
-    thresholds = interpolated_percentile_by_day(states, "total", percentile / 100, days)
+    thresholds = [t for t, in interpolated_percentiles_by_day(states, "total", [percentile / 100], days)]
     known = [t for t in thresholds if t is not None]
     if not known:
         return states.where(F.lit(False)).select("account_id", "day", "until")

@@ -6,8 +6,6 @@ whole ledger.  Repeated rows count each time, NaN amounts count as missing.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +14,11 @@ from pyspark.sql.types import DoubleType, FloatType
 from ledgerlens.functions.codes import is_monitored
 from ledgerlens.functions.histogram import histogram
 from ledgerlens.functions.money import cent_total, clean_amount
-from ledgerlens.functions.quantiles import order_statistics
+from ledgerlens.functions.quantiles import interpolated_percentiles_by_day
 from ledgerlens.operators.dormancy import arrival_order, earliest_amount
 from ledgerlens.operators.velocity import sender_totals
 from ledgerlens.sources.ledger import monitored, scoped_payments
+from ledgerlens.sources.workspace import stored
 
 
 def column_profile(ledger: DataFrame) -> DataFrame:
@@ -143,24 +142,16 @@ def sender_velocity_stats(spark: SparkSession, ledger: DataFrame) -> DataFrame:
             aggs += [F.count(c).alias(f"{m}_n"), exact_mean(c).alias(f"{m}_mean"),
                      F.stddev_samp(c).alias(f"{m}_std"), F.min(c).alias(f"{m}_min"), F.max(c).alias(f"{m}_max")]
         moments = sv.agg(*aggs).first()
+        # The measures are three populations of one search, each present on a day of its own.
+        measures = sv.select(F.inline(F.array(*(
+            F.struct(F.col(m).cast("double").alias("v"), F.lit(i).alias("day"), F.lit(i + 1).alias("until"))
+            for i, m in enumerate(VELOCITY_MEASURES, start=1)))))
+        quartiles = interpolated_percentiles_by_day(measures, "v", (0.25, 0.5, 0.75), len(VELOCITY_MEASURES))
         rows = []
-        qs = (0.25, 0.5, 0.75)
-        for m in VELOCITY_MEASURES:
+        for m, quarts in zip(VELOCITY_MEASURES, quartiles):
             n = moments[f"{m}_n"]
-            quart = {}
-            if n:
-                positions = {q: (n - 1) * q for q in qs}
-                ranks = set()
-                for p in positions.values():
-                    ranks.update((math.floor(p), math.ceil(p)))
-                stats, _ = order_statistics(sv, m, ranks)
-                for q, p in positions.items():
-                    lo_k, hi_k = math.floor(p), math.ceil(p)
-                    a, b = stats[lo_k], stats[hi_k]
-                    quart[q] = a if lo_k == hi_k else a + (b - a) * (p - lo_k)
-            std = moments[f"{m}_std"] if n and n >= 2 else None
-            rows.append((m, n, moments[f"{m}_mean"], std, moments[f"{m}_min"],
-                         quart.get(0.25), quart.get(0.5), quart.get(0.75), moments[f"{m}_max"]))
+            std = moments[f"{m}_std"] if n >= 2 else None
+            rows.append((m, n, moments[f"{m}_mean"], std, moments[f"{m}_min"], *quarts, moments[f"{m}_max"]))
     finally:
         sv.unpersist()
     return spark.createDataFrame(
@@ -170,7 +161,7 @@ def sender_velocity_stats(spark: SparkSession, ledger: DataFrame) -> DataFrame:
 
 def sender_velocity_histograms(ledger: DataFrame, bins: int = 50) -> DataFrame:
     """50-bin histograms of senders' payment counts and payments per active hour."""
-    sv = sender_velocity(ledger)
+    sv = stored(sender_velocity(ledger), "sender-velocity")
     long = sv.select(F.inline(F.array(
         F.struct(F.lit("total_tx").alias("measure"), F.col("total_tx").cast("double").alias("value")),
         F.struct(F.lit("avg_tx_per_step").alias("measure"), F.col("avg_tx_per_step").alias("value")))))
@@ -198,17 +189,21 @@ def sender_activity(ledger: DataFrame) -> DataFrame:
     ).withColumn("step_span", F.col("last_step") - F.col("first_step"))
 
 
+def is_dormant_candidate(min_span: int = 100, max_payments: int = 2) -> F.Column:
+    """A long span with few payments."""
+    return (F.col("step_span") > min_span) & (F.col("tx_count") <= max_payments)
+
+
 def dormant_candidates(ledger: DataFrame, min_span: int = 100, max_payments: int = 2) -> DataFrame:
     """Senders with a span over ``min_span`` hours but at most ``max_payments`` payments; no amount test."""
-    return sender_activity(ledger).where((F.col("step_span") > min_span) & (F.col("tx_count") <= max_payments))
+    return sender_activity(ledger).where(is_dormant_candidate(min_span, max_payments))
 
 
 def dormancy_histograms(ledger: DataFrame, bins: int = 50) -> DataFrame:
     """Histograms of all senders' spans and of dormant candidates' earliest amounts."""
-    spans = sender_activity(ledger).select(F.lit("step_span").alias("measure"),
-                                           F.col("step_span").cast("double").alias("value"))
-    firsts = dormant_candidates(ledger).select(F.lit("first_amount").alias("measure"),
-                                               F.col("first_amount").alias("value"))
+    senders = stored(sender_activity(ledger).select("step_span", "tx_count", "first_amount"), "sender-activity")
+    spans = senders.select(F.lit("step_span").alias("measure"), F.col("step_span").cast("double").alias("value"))
+    firsts = senders.where(is_dormant_candidate()).select(F.lit("first_amount").alias("measure"), F.col("first_amount").alias("value"))
     return histogram(spans.unionByName(firsts), "value", bins, measure_col="measure")
 
 

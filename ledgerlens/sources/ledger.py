@@ -57,31 +57,45 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Null is written as an empty field and empty text as ``""``.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _csv(spark: SparkSession, multi_line: bool):
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    # The reader hands an unquoted empty field over as its null marker, which cannot be a field itself.
+    return spark.read.options(**_CSV_OPTIONS, nullValue="\u0000", emptyValue="").option("multiLine", multi_line)
+
+
+def _with_line_breaks(spark: SparkSession, files: list[str]) -> set[str]:
+    """Files in which a quoted field goes on in the next line, so that some line has an odd number of quotes."""
+    lines = spark.read.text(files).select("value", F.input_file_name().alias("file"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return {unquote(r["file"]) for r in lines.where(quotes % 2 == 1).select("file").distinct().collect()}
 
 
-def read_ledger_csv(spark: SparkSession, path: str, required=(), multi_line: bool = False) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, required=()) -> DataFrame:
     """Ledger CSV files with headers; known columns are cast by name, others kept as text.
 
     Every file's columns are bound by its own header, so files with columns
     in different orders read alike; a column that a file lacks is null there.
-    A missing path raises, and so does a file without one of the ``required``
-    columns, before any payment is read.  Large files are read by several
-    tasks, unless ``multi_line`` allows line breaks inside quoted fields.
+    An empty field is null and ``""`` is empty text.  A missing path raises,
+    and so does a file without one of the ``required`` columns, before any
+    payment is read.  Large files are read by several tasks, except those with
+    line breaks inside quoted fields.
     """
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
     with ThreadPoolExecutor(8) as pool:  # reads one line of each file
         headers = list(pool.map(lambda f: tuple(_csv(spark, False).csv(f).columns), files))
-    by_header: dict[tuple[str, ...], list[str]] = {}
+    broken = _with_line_breaks(spark, files) if files else set()
+    alike: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for file, header in zip(files, headers):
         missing = [c for c in required if c not in header]
         if missing:
             raise MissingColumnsError(f"{file} is missing required columns: {', '.join(missing)}")
         if header:
-            by_header.setdefault(header, []).append(file)
+            alike.setdefault((header, file in broken), []).append(file)
     parts = [_csv(spark, multi_line).schema(", ".join(f"`{c}` string" for c in header)).csv(same)
-             for header, same in by_header.items()]
+             for (header, multi_line), same in alike.items()]
     if not parts:
         raise MissingColumnsError(f"no CSV file with a header in {path}")
     raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -89,10 +103,9 @@ def read_ledger_csv(spark: SparkSession, path: str, required=(), multi_line: boo
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """Write a ledger as CSV with a header, keeping text exactly (padding included) and timestamps to the
-    microsecond, so ``read_ledger_csv`` reads the same rows back."""
-    (ledger.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    """Write a ledger as CSV with a header, keeping text exactly (padding, line breaks and empty text included) and
+    timestamps to the microsecond, so ``read_ledger_csv`` reads the same rows back."""
+    (ledger.write.mode("overwrite").options(**_CSV_OPTIONS, nullValue="", emptyValue='""')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 

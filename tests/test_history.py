@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from ledgerlens.functions.codes import RULE_CODES
-from ledgerlens.functions.quantiles import interpolated_percentile_by_day
+from ledgerlens.functions.quantiles import interpolated_percentiles_by_day
 from ledgerlens.operators import reference_sql
 from ledgerlens.plans import jobs
 
@@ -39,7 +39,7 @@ def test_percentiles_of_a_changing_population(spark):
     pick = random.Random(5)
     states = [(pick.choice([7.0, pick.random() * 100, 10.0 ** pick.randint(3, 9)]), d := pick.randint(1, 9), pick.randint(d + 1, 11)) for _ in range(3000)]
     df = spark.createDataFrame(states, "v double, day bigint, until bigint")
-    got = interpolated_percentile_by_day(df, "v", 0.95, 10)
+    got = [x for x, in interpolated_percentiles_by_day(df, "v", [0.95], 10)]
     for day in range(1, 11):
         alive = sorted(v for v, a, b in states if a <= day < b)
         at = (len(alive) - 1) * 95 / 100 if alive else 0

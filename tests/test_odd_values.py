@@ -17,8 +17,9 @@ def test_large_amounts_stay_in_totals(spark):
     assert kpis.total_flagged_amount(alerts).first()[0] == 2e16 + 5
 
 
-def test_an_amount_that_cannot_be_held_raises(spark):
-    ledger = ledger_from_rows(spark, [(1, 5, "TRANSFER", 1e30, "A", "B")])
+@pytest.mark.parametrize("amount", [1e30, float("inf"), float("-inf")])
+def test_an_amount_that_cannot_be_held_raises(spark, amount):
+    ledger = ledger_from_rows(spark, [(1, 5, "TRANSFER", amount, "A", "B")])
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         profiling.sender_velocity(ledger).collect()
 
@@ -37,3 +38,8 @@ def test_whole_numbers(spark, field, number):
 def test_white_space_of_any_script_is_trimmed(spark):
     rows = spark.createDataFrame([(" cash-out　",), (" Transfer\t",)], "type string")
     assert [r[0] for r in rows.select(quality.normalized_type(F.col("type"))).collect()] == ["CASH_OUT", "TRANSFER"]
+
+
+def test_a_number_too_large_for_a_double_is_none(spark):
+    fields = spark.createDataFrame([("1e400",), ("-1e400",), ("1e300",)], "f string")
+    assert [r[0] for r in fields.select(parsing.as_double(F.col("f"))).collect()] == [None, None, 1e300]

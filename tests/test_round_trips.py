@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import ledger_from_rows
 from ledgerlens.plans import batch, jobs
 from ledgerlens.sources import landing
 from ledgerlens.sources.alerts_csv import read_alerts_csv, write_alerts_csv
-from ledgerlens.sources.ledger import MissingColumnsError, read_ledger_csv
+from ledgerlens.sources.ledger import MissingColumnsError, read_ledger_csv, write_ledger_csv
 from ledgerlens.sources.workspace import fresh_folder
 
 
@@ -75,6 +76,18 @@ def test_ledger_csv_binds_columns_by_name(spark):
     assert (row["txn_id"], row["step"], row["amount"], row["nameOrig"], row["nameDest"]) == (1, 3, 6000.5, "S1", "D1")
 
 
+def test_ledger_csv_keeps_every_text(spark):
+    """Made-up account names with everything that CSV treats specially; one file has line breaks, the other none."""
+    names = ["", None, " padded ", 'a "quoted" name', '"', '""', "back\\slash\\", "comma, name", "\\N", "null", "#x", "名前"]
+    broken = ["line\nbreak", "two\r\nbreaks\n", '"\n"', "\n"]
+    rows = lambda texts: ledger_from_rows(spark, [(k, 1, "TRANSFER", None, t, texts[k - 1]) for k, t in enumerate(texts)])
+    folder = fresh_folder(spark, "csv")
+    write_ledger_csv(rows(names).coalesce(1), f"{folder}/a")
+    write_ledger_csv(rows(names + broken).coalesce(1), f"{folder}/b")
+    read = read_ledger_csv(spark, f"{folder}/*")
+    assert Counter(map(str, read.collect())) == Counter(map(str, rows(names).collect() + rows(names + broken).collect()))
+
+
 def test_drop_lines_split_exactly_once(spark, tables_root):
     drop = jobs.table(spark, f"{tables_root}/odd", "ledger_drop")
     loaded, rejected = landing.load_drop(spark, drop, fresh_folder(spark, "ledger-drop"))
