@@ -3,7 +3,8 @@
 A table maps 64-bit hashes to whole numbers.  Its entries are spread over parts by hash.
 A part keeps the low 32 bits of each hash, sorted within small cells that the high bits
 choose, so far more than 32 bits tell two entries apart, and a lookup searches one cell.
-Values that repeat are stored once, as codes of one or two bytes.
+Each different value is stored once; entries hold its number in one byte, and the few entries
+with rarer values are listed apart.
 
 Tasks map the files and share their pages, so no task holds a table in its own memory.
 """
@@ -11,7 +12,9 @@ Tasks map the files and share their pages, so no task holds a table in its own m
 from __future__ import annotations
 
 import functools
+import mmap
 import os
+import sys
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
@@ -33,22 +36,52 @@ def mounted(folder: str) -> str:
     return unquote(place.path)
 
 
-def save(path: str, array: np.ndarray) -> None:
-    """Writes an array at once, so that a repeated task leaves a whole file too."""
+class Part(NamedTuple):
+    """The arrays of one part, as they lie in its file; entries are in the order of their keys."""
+
+    values: np.ndarray
+    keys: np.ndarray
+    cells: np.ndarray
+    rare: np.ndarray
+    rare_numbers: np.ndarray
+    numbers: np.ndarray
+
+    def values_at(self, places: np.ndarray, width: int) -> np.ndarray:
+        numbers = self.numbers[places].astype(np.int64)
+        rare = numbers == RARE
+        numbers[rare] = self.rare_numbers[np.searchsorted(self.rare, places[rare])]
+        return self.values.reshape(-1, width)[numbers]
+
+
+TYPES = (np.int64, np.uint32, np.uint32, np.uint32, np.uint32, np.uint8)
+#: The number of an entry whose value is listed apart.
+RARE = 255
+
+
+def save(path: str, part: Part) -> None:
+    """Writes a part at once, so that a repeated task leaves a whole file too."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
     own = f"{path}.{os.getpid()}.{os.urandom(4).hex()}"
     with open(own, "wb") as file:
-        np.save(file, array)
+        file.write(np.array([a.size for a in part], np.int64).tobytes())
+        for array, kind in zip(part, TYPES):
+            file.write(np.ascontiguousarray(array, kind).tobytes())
     os.replace(own, path)
 
 
-@functools.lru_cache(maxsize=512)
-def mapped(path: str) -> np.ndarray:
-    """An array as a memory map; one that was never written is empty."""
+@functools.lru_cache(maxsize=1 << 14)
+def mapped(path: str) -> Part:
+    """A part as memory maps; one that was never written is empty."""
     if not os.path.exists(path):
-        return np.zeros(0, np.int64)
-    array = np.load(path, mmap_mode="r", allow_pickle=False) if os.path.getsize(path) > 1024 else np.load(path, allow_pickle=False)
-    return array.view(np.ndarray)
+        return Part(*(np.zeros(0, kind) for kind in TYPES))
+    with open(path, "rb") as file:
+        # The map outlives the file's descriptor, so many parts can stay open.
+        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **({"trackfd": False} if sys.version_info >= (3, 13) else {}))
+    sizes, start, arrays = np.frombuffer(data, np.int64, len(TYPES)), 8 * len(TYPES), []
+    for size, kind in zip(sizes.tolist(), TYPES):
+        arrays.append(np.frombuffer(data, kind, size, start) if size else np.zeros(0, kind))
+        start += size * np.dtype(kind).itemsize
+    return Part(*arrays)
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -71,8 +104,8 @@ class HashTable(NamedTuple):
     name: str
     parts: int
 
-    def file(self, part: int, array: str) -> str:
-        return f"{self.folder}/{self.name}-{part}-{array}.npy"
+    def file(self, part: int) -> str:
+        return f"{self.folder}/{self.name}-{part}"
 
     def cells(self, hashes: np.ndarray, entries: int) -> np.ndarray:
         return (hashes >> np.uint64(32)) // np.uint64(self.parts) % np.uint64(entries // CELL + 1)
@@ -84,13 +117,12 @@ class HashTable(NamedTuple):
         """
         cells = self.cells(hashes, len(hashes))
         order = np.argsort(cells << np.uint64(32) | hashes & LOW)
-        codes, first = numbered(functools.reduce(lambda found, row: mix(found + row.astype(np.uint64) + np.uint64(1)), values.reshape(len(hashes), -1).T, np.zeros(len(hashes), np.uint64)))
-        distinct = values[first]
+        numbers, first = numbered(functools.reduce(lambda found, row: mix(found + row.astype(np.uint64) + np.uint64(1)), values.reshape(len(hashes), -1).T, np.zeros(len(hashes), np.uint64)))
+        by_use = np.argsort(-np.bincount(numbers), kind="stable")
+        numbers = np.argsort(by_use)[numbers][order]
         starts = np.searchsorted(cells[order], np.arange(len(hashes) // CELL + 2, dtype=np.uint64))
-        save(self.file(part, "keys"), (hashes & LOW).astype(np.uint32)[order])
-        save(self.file(part, "codes"), codes[order].astype(np.min_scalar_type(max(len(distinct) - 1, 0))))
-        save(self.file(part, "values"), distinct)
-        save(self.file(part, "cells"), starts.astype(np.uint32))
+        rare = np.flatnonzero(numbers >= RARE)
+        save(self.file(part), Part(values[first[by_use]], (hashes & LOW)[order], starts, rare, numbers[rare], np.minimum(numbers, RARE)))
         return order
 
     def find(self, hashes: np.ndarray, owner: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +131,11 @@ class HashTable(NamedTuple):
         order = np.argsort(owner, kind="stable")
         owners, begins = np.unique(owner[order], return_index=True)
         for part, mine in zip(owners.tolist(), np.split(order, begins[1:])):
-            keys = mapped(self.file(part, "keys"))
+            held = mapped(self.file(part))
+            keys, starts = held.keys, held.cells
             if not len(keys):
                 continue
             cell, low = self.cells(hashes[mine], len(keys)).astype(np.int64), (hashes[mine] & LOW).astype(np.uint32)
-            starts = mapped(self.file(part, "cells"))
             first, end = starts[cell].astype(np.int64), starts[cell + 1].astype(np.int64)
             last = end
             while (searched := first < last).any():
@@ -112,5 +144,5 @@ class HashTable(NamedTuple):
                 first, last = np.where(less, middle + 1, first), np.where(searched & ~less, middle, last)
             hit = (first < end) & (keys[np.minimum(first, len(keys) - 1)] == low)
             places[mine[hit]] = first[hit]
-            found[mine[hit]] = mapped(self.file(part, "values")).reshape(-1, width)[mapped(self.file(part, "codes"))[first[hit]]]
+            found[mine[hit]] = held.values_at(first[hit], width)
         return places, found

@@ -32,7 +32,7 @@ def packed(ids: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted columns with counts, byte by byte of equal weight, which compresses well."""
     table = np.vstack([ids, counts[None]]).astype(np.int64, order="C")
     table[0, 1:] -= table[0, :-1].copy()
-    return pa.compress(np.ascontiguousarray(table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)), "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(np.ascontiguousarray(table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)), asbytes=True)
 
 
 def unpacked(data: pa.Buffer, size: int, rows: int) -> np.ndarray:
