@@ -1,17 +1,20 @@
 """Exact similarity join of documents on word n-grams.
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a
-threshold, so each must hold a required number T of the other's shingles.  The search
-divides a document's inverted lists as DivideSkip does: the T - 1 most frequent
-shingles have the long lists, which are never merged but only probed by binary search;
-any partner must occur in one of the remaining short lists, which are merged.  How
-frequent a shingle is comes from counts of the whole corpus in a fixed number of
-buckets.
-
-Only what can change a component is compared.  Documents with equal sets are one node.
-In a first round each list links its members to one of them; in a second round only
-members of different components meet, so a large group of near copies never makes
-all its pairs, yet no link between components is missed.
+threshold, so each must hold a required number T of the other's shingles.  Documents with
+equal sets are one node.  The search has three steps:
+
+1. Shingles that only one node holds are counted for the whole corpus.  A node with too
+   many of them cannot share T shingles with any other and leaves the search.
+2. The inverted lists of the others are divided as DivideSkip does.  A node's most frequent
+   shingles have the long lists, which are never merged.  Any partner must occur several
+   times in the remaining short lists, whose members are merged and counted.
+3. Nodes that occur often enough are probed by binary search for the other shingles.
+
+Only what can change a component is compared.  In each of a few rounds a node meets one
+other, a member that many of its lists agree on, and linked nodes become one component.
+What is left, members of one list in different components, is then merged in full, so no
+link between components is missed.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import batches
 from ledgerlens.llm.components import components, stored
-from ledgerlens.llm.counting import bucket_totals
 
-#: Buckets of the shingle frequencies (the high bits of a hash choose one).
-FREQUENCY_BITS = 20
-#: Cells of a set's histogram, which bounds how much two sets can share.
-CELLS = 64
+#: Shingles that one task counts.
+PART_SHINGLES = 4_000_000
+#: Stands for several nodes of one slice that hold a shingle.
+SEVERAL = np.iinfo(np.int64).min
+#: Short lists in which two similar sets must meet (fewer for sets that need not share as many).
+MEETINGS = 3
+#: Rounds in which each node meets one other before the rest is merged in full.
+ROUNDS = 3
 
 
 def document_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,77 +45,159 @@ def document_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndar
     return hashed, np.searchsorted(owner, np.arange(batch.num_rows + 1))
 
 
-def frequency_bucket(hashed: np.ndarray) -> np.ndarray:
-    return (hashed >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+def set_hashes(hashed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each sorted set."""
+    place = np.arange(len(hashed), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
+    running = np.zeros(len(hashed) + 1, np.uint64)
+    np.cumsum(batches.mix(hashed ^ batches.mix(place)), out=running[1:])
+    return (running[bounds[1:]] - running[bounds[:-1]]).view(np.int64)
 
 
-def set_hash(hashed: np.ndarray) -> int:
-    """A 64-bit hash of a sorted set."""
-    place = np.arange(len(hashed), dtype=np.uint64)
-    return int(batches.mix(hashed ^ batches.mix(place)).sum(dtype=np.uint64).view(np.int64))
+def summaries(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: ``doc_id``, ``text_hash``, ``n_shingles`` and ``node`` (hash of its set)."""
+    def run(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.slices(batch_iter):
+            hashed, bounds = document_sets(batch, size)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(bounds), pa.int64()), pa.array(set_hashes(hashed, bounds))], ["doc_id", "text_hash", "n_shingles", "node"])
 
+    return docs.mapInArrow(run, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint")
 
-def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (hash of its set), ``cells`` and ``short`` (shingles whose lists are merged)."""
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.int64), *(frequency_bucket(document_sets(part, size)[0]) for part in batches.slices(iter([batch])))])
 
-    shared = docs.sparkSession.sparkContext.broadcast(bucket_totals(docs.select("text"), 1 << FREQUENCY_BITS, count).astype(np.float32))
+def own_shingles(docs: DataFrame, size: int, parts: int) -> DataFrame:
+    """``node, own``: how many shingles of each node no other node holds.
 
-    def run(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
+    Each slice of documents sends a shingle once, with its node or as held by several, so
+    a shingle of very many documents stays small.  Half of a hash chooses the part that
+    counts it and the other half tells shingles apart there; two that fall together count
+    as shared, which costs time but no link.
+    """
+    def send(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(batch_iter):
             hashed, bounds = document_sets(batch, size)
-            often = frequency[frequency_bucket(hashed)]
-            nodes, cells, short = [], [], []
-            for start, stop in zip(bounds[:-1], bounds[1:]):
-                own, n = hashed[start:stop], int(stop - start)
-                required = -(-percent * n // 100)
-                nodes.append(set_hash(own))
-                cells.append(np.minimum(np.bincount((own & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 32767).astype(np.int16))
-                short.append(own[np.argsort(often[start:stop], kind="stable")[:n - required + 1 if n else 0]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(bounds), pa.int64()), pa.array(nodes, pa.int64()), pa.array(cells, pa.list_(pa.int16())), pa.array(short, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "node", "cells", "short"])
-
-    return docs.mapInArrow(run, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, cells array<smallint>, short array<bigint>")
-
-
-def may_link(n: Column, other_n: Column, cells: Column, other_cells: Column, percent: int) -> Column:
-    """False only for sets whose sizes and histograms rule out the required overlap."""
-    most = F.aggregate(F.zip_with(cells, other_cells, lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x)
-    full = F.lit(32767) <= F.greatest(F.array_max(cells), F.array_max(other_cells))
-    return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & (full | ((100 + percent) * most >= percent * (n + other_n)))
-
-
-def links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a, b``) of nodes whose sets reach the threshold, by probing one sorted set for the other's shingles."""
-    pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    # A bit table of fixed size spares documents of no pair; a chance hit costs time, not results.
-    bits = 1 << 22
-    hits = docs.sparkSession.sparkContext.broadcast(np.packbits(bucket_totals(wanted, bits, lambda batch: batch.column(0).to_numpy() & (bits - 1)) > 0))
+            nodes, first = np.unique(set_hashes(hashed, bounds), return_index=True)
+            lengths = np.diff(bounds)[first]
+            hashed, owner = hashed[batches.ragged(bounds[first], lengths)], np.repeat(nodes, lengths)
+            order = np.argsort(hashed)
+            hashed, owner = hashed[order], owner[order]
+            fresh = np.ones(len(hashed), bool)
+            fresh[1:] = hashed[1:] != hashed[:-1]
+            alone = fresh & np.append(fresh[1:], True)
+            owner = np.where(alone, owner, SEVERAL)[fresh]
+            hashed = hashed[fresh]
+            part = ((hashed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((owner, part))
+            hashed, owner, part = hashed[order], owner[order], part[order]
+            runs = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))[:len(owner)])
+            used, begin = np.unique(part[runs], return_index=True)
+            begin = np.append(begin, len(runs))
+            cut = np.append(runs, len(hashed))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(used, pa.int32()), batches.binaries(owner[runs], begin), batches.binaries(np.diff(cut).astype(np.uint32), begin),
+                batches.binaries(hashed.astype(np.uint32), cut[begin])], ["part", "nodes", "lengths", "hashes"])
+
+    def count(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in batch_iter:
+            for part, nodes, lengths, hashes in zip(*batch.columns):
+                keys.append(np.frombuffer(hashes.as_buffer(), np.uint32) + (np.uint64(part.as_py()) << np.uint64(32)))
+                owners.append(np.repeat(np.frombuffer(nodes.as_buffer(), np.int64), np.frombuffer(lengths.as_buffer(), np.uint32)))
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        if len(keys):
+            order = np.argsort(keys)
+            keys, owners = keys[order], owners[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            least = np.minimum.reduceat(owners, starts)
+            nodes, own = np.unique(least[(least == np.maximum.reduceat(owners, starts)) & (least != SEVERAL)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(own, pa.int64())], ["node", "own"])
+
+    sent = docs.select("text").mapInArrow(send, "part int, nodes binary, lengths binary, hashes binary")
+    return sent.repartitionById(parts, "part").mapInArrow(count, "node bigint, own bigint").groupBy("node").agg(F.sum("own").alias("own"))
+
+
+def required(n: Column, percent: int) -> Column:
+    """The least number of shingles that a set of ``n`` shares with any similar set."""
+    return F.ceil(percent * n / 100)
+
+
+def shared_sets(docs: DataFrame, summary: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, n, hashes`` of the nodes that hold enough shingles of others to be similar to one."""
+    total = summary.agg(F.sum("n_shingles")).first()[0] or 0
+    nodes = summary.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("text_hash").alias("text_hash"))
+    own = own_shingles(docs, size, 1 + total // PART_SHINGLES)
+    chosen = stored(nodes.join(own, "node", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n") - required(F.col("n"), percent)).select("text_hash"), "chosen")
 
     def run(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(batch_iter):
             hashed, bounds = document_sets(batch, size)
-            nodes = np.array([set_hash(hashed[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], np.int64)
-            low = nodes & (bits - 1)
-            keep = np.flatnonzero(hits.value[low >> 3] >> (7 - (low & 7)) & 1)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[keep]), pa.array([hashed[bounds[k]:bounds[k + 1]].tobytes() for k in keep], pa.binary())], ["node", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_hashes(hashed, bounds)), pa.array(np.diff(bounds), pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashed.view(np.int64)))], ["node", "n", "hashes"])
+
+    texts = docs.join(chosen, "text_hash", "left_semi").select("text")
+    return stored(texts.mapInArrow(run, "node bigint, n bigint, hashes array<bigint>").dropDuplicates(["node"]), "sets")
+
+
+def short_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Members of the short inverted lists: ``shingle, node, n, needed`` and ``place`` (how many rarer shingles the node has)."""
+    postings = sets.select("node", "n", F.explode("hashes").alias("shingle"))
+    often = postings.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    ranked = postings.join(often, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("found"))
+    ranked = ranked.withColumn("needed", F.least(F.lit(MEETINGS), required(F.col("n"), percent))).withColumn("alone", F.col("n") - F.size("found"))
+    short = F.greatest(F.lit(0), F.col("n") - required(F.col("n"), percent) + F.col("needed") - F.col("alone")).cast("int")
+    members = ranked.select("node", "n", "needed", "alone", F.posexplode(F.slice("found", F.lit(1), short)).alias("k", "at"))
+    return stored(members.select("at.shingle", "node", "n", "needed", (F.col("alone") + F.col("k")).alias("place")), "lists")
+
+
+def may_link(one: str, other: str, percent: int) -> Column:
+    """False only where sizes and places in a common list rule out the required overlap."""
+    n, m, i, j = (F.col(f"{side}.{name}") for name in ("n", "place") for side in (one, other))
+    most = F.least(i, j) + F.least(n - i, m - j)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
-    sets = docs.select("text").mapInArrow(run, "node bigint, hashes binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(sets, "sets")
 
+def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``) of nodes whose sets reach the threshold, by binary search for one set's shingles in the other."""
     def probe(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_iter:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                few, many = sorted((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)), key=len)
+                few, many = sorted((side.values.to_numpy().view(np.uint64) for side in (x, y)), key=len)
                 found = np.searchsorted(many, few)
                 common = int((many[np.minimum(found, len(many) - 1)] == few).sum())
                 keep.append(100 * common >= percent * (len(few) + len(many) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInArrow(probe, "a bigint, b bigint"))
+    hashes = sets.select("node", "hashes")
+    return stored(pairs.join(hashes.toDF("a", "x"), "a").join(hashes.toDF("b", "y"), "b").mapInArrow(probe, "a bigint, b bigint"), "links")
+
+
+def open_lists(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The lists whose members are in several components, with the ``root`` of each member."""
+    labelled = lists.withColumn("root", F.col("node")) if groups is None else lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    return stored(labelled.join(mixed, "shingle", "left_semi"), "lists")
+
+
+def one_meeting_each(lists: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each node the pair (``a, b``) with the hub that most of its lists name; hubs change with ``turn``."""
+    hubs = lists.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place", "root"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+    met = lists.alias("own").join(hubs, "shingle").where(F.col("own.root") != F.col("hub.root")).where(may_link("own", "hub", percent))
+    votes = met.groupBy(F.col("own.node").alias("node"), F.col("hub.node").alias("other")).agg(F.count("*").alias("votes"))
+    best = votes.groupBy("node").agg(F.max_by("other", F.struct("votes", "other")).alias("other"))
+    return best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def merged(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a, b``) in different components that meet in enough short lists.
+
+    Members meet by size class, so lists are only merged with sets of similar size.
+    """
+    level = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9) if percent < 100 else F.col("n")
+    levels = lists.withColumn("level", level)
+    small, large = levels.alias("one"), levels.withColumn("level", F.explode(F.array(F.col("level"), F.col("level") - 1, F.col("level") - 2) if percent < 100 else F.array("level"))).alias("other")
+    ordered = F.struct("one.n", "one.node") < F.struct("other.n", "other.node")
+    same = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.level") == F.col("other.level"))
+    pairs = small.join(large, same & ordered & (F.col("one.root") != F.col("other.root")) & may_link("one", "other", percent))
+    met = pairs.groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(F.count("*").alias("met"), F.first(F.least("one.needed", "other.needed")).alias("needed"))
+    return met.where("met >= needed").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -123,28 +211,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     all its members have null ids.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    summary = stored(summaries(docs, size, percent), "summaries")
-    nodes = summary.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("cells").alias("cells"), F.first("short").alias("short"))
-    nodes = stored(nodes, "nodes")
-    postings = nodes.select("node", F.explode("short").alias("shingle")).repartition("shingle")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1").select("shingle")
-    lists = stored(postings.join(shared, "shingle").join(nodes.select("node", "n", "cells"), "node"), "lists")
-
-    # First round: members meet the hub of their list, which is its member with the least hash.
-    hub = lists.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "cells"), F.xxhash64("node")).alias("hub"))
-    stars = lists.join(hub, "shingle").where(F.col("node") != F.col("hub.node")).where(may_link(F.col("n"), F.col("hub.n"), F.col("cells"), F.col("hub.cells"), percent))
-    first = stored(links(stars.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")), docs, size, percent), "links")
-
-    # Second round: members of one list that are still in different components.
-    labelled = lists.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    open_lists = stored(labelled.join(mixed, "shingle", "left_semi"), "lists")
-    one, other = open_lists.alias("one"), open_lists.alias("other")
-    apart = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.node") < F.col("other.node")) & (F.col("one.root") != F.col("other.root"))
-    pairs = one.join(other, apart & may_link(F.col("one.n"), F.col("other.n"), F.col("one.cells"), F.col("other.cells"), percent)).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-    second = links(pairs, docs, size, percent)
+    summary = stored(summaries(docs, size), "summaries")
+    sets = shared_sets(docs, summary, size, percent)
+    lists = open_lists(short_lists(sets, percent), None)
+    found = groups = None
+    for turn in range(ROUNDS):
+        fresh = links(one_meeting_each(lists, turn, percent), sets, percent)
+        found = fresh if found is None else found.union(fresh)
+        groups = components(found)
+        lists = open_lists(lists.drop("root"), groups)
+    groups = components(found.union(links(merged(lists, percent), sets, percent)))
 
-    groups = components(first.union(second))
     ids = summary.groupBy("node").agg(F.min("doc_id").alias("least"))
     rooted = ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -161,6 +238,6 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     groups = similar_groups(docs, size, percent)
     first = groups.where("n_shingles > 0").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
     chosen = first.select("first.doc_id", "first.text_hash").union(groups.where("n_shingles = 0").select("doc_id", "text_hash")).distinct()
-    keyed = docs.withColumn("text_hash", F.xxhash64("text")).alias("docs")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id")) & (F.col("docs.text_hash") == F.col("chosen.text_hash"))
-    return keyed.join(chosen.alias("chosen"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["own_id", "own_hash"]).select("row.*")

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from ledgerlens.llm import jaccard_join
-from text_rows import docs, nothing
+from text_rows import docs, nothing, prose
 
 
 def by_definition(rows, size, percent):
@@ -34,6 +34,16 @@ def test_groups_equal_all_pairs(docs, size, percent):
 def test_one_of_each_group_stays(docs, nothing):
     kept = jaccard_join.one_of_each(docs.selectExpr("*", "1 as text_hash")).collect()
     ids = Counter(r.doc_id for r in kept)
+    assert {r.text_hash for r in kept} == {1}
     assert not {31, 32, 40} & set(ids) and {33, 34, 35, 36, 37, 38, 39, 41, 42} <= set(ids)
     assert ids[30] == 2 and ids[None] == 1
     assert jaccard_join.one_of_each(nothing).collect() == []
+
+
+def test_groups_of_overlapping_texts_equal_all_pairs(spark):
+    """Chains of edited copies and texts that share a long passage, in many slices of one search."""
+    words = prose(5, 400).split()
+    rows = [(k, " ".join(words[3 * k:3 * k + 60])) for k in range(100)]
+    rows += [(200 + k, " ".join(words[:40]) + " " + prose(500 + k, 5 + k % 9)) for k in range(60)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), 3, 80).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == by_definition(rows, 3, 80)
