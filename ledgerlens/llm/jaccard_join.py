@@ -36,7 +36,7 @@ SEVERAL = np.iinfo(np.int64).min
 #: Short lists in which two similar sets must meet (fewer for sets that need not share as many).
 MEETINGS = 3
 #: Rounds in which each node meets one other before the rest is merged in full.
-ROUNDS = 3
+ROUNDS = 2
 
 
 def document_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +136,14 @@ def shared_sets(docs: DataFrame, summary: DataFrame, size: int, percent: int) ->
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """Members of the short inverted lists: ``shingle, node, n, needed`` and ``place`` (how many rarer shingles the node has)."""
+    """Members of the short inverted lists: ``shingle, node, n, needed``, ``alone`` (shingles no other node holds) and ``place`` (how many rarer shingles the node has)."""
     postings = sets.select("node", "n", F.explode("hashes").alias("shingle"))
     often = postings.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     ranked = postings.join(often, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("found"))
     ranked = ranked.withColumn("needed", F.least(F.lit(MEETINGS), required(F.col("n"), percent))).withColumn("alone", F.col("n") - F.size("found"))
     short = F.greatest(F.lit(0), F.col("n") - required(F.col("n"), percent) + F.col("needed") - F.col("alone")).cast("int")
     members = ranked.select("node", "n", "needed", "alone", F.posexplode(F.slice("found", F.lit(1), short)).alias("k", "at"))
-    return stored(members.select("at.shingle", "node", "n", "needed", (F.col("alone") + F.col("k")).alias("place")), "lists")
+    return stored(members.select("at.shingle", "node", "n", "needed", "alone", (F.col("alone") + F.col("k")).alias("place")), "lists")
 
 
 def may_link(one: str, other: str, percent: int) -> Column:
@@ -177,8 +177,13 @@ def open_lists(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def one_meeting_each(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each node the pair (``a, b``) with the hub that most of its lists name; hubs change with ``turn``."""
-    hubs = lists.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place", "root"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+    """For each node the pair (``a, b``) with the hub that most of its lists name.
+
+    In the first turn the hub of a list is its member with the least share of shingles of its
+    own: the text that edited copies were made from lacks their changes.  Later turns draw others.
+    """
+    edited = F.col("alone") / F.col("n") if turn == 0 else F.lit(0.0)
+    hubs = lists.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place", "root"), F.struct(edited, F.xxhash64("node", F.lit(turn)))).alias("hub"))
     met = lists.alias("own").join(hubs, "shingle").where(F.col("own.root") != F.col("hub.root")).where(may_link("own", "hub", percent))
     votes = met.groupBy(F.col("own.node").alias("node"), F.col("hub.node").alias("other")).agg(F.count("*").alias("votes"))
     best = votes.groupBy("node").agg(F.max_by("other", F.struct("votes", "other")).alias("other"))
