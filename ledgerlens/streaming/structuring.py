@@ -13,8 +13,9 @@ because the state keeps the receiver key.
 Once no more than stragglers can arrive for a bucket, it is closed: its
 partials are merged into one base table, so that recomputing it after a late
 payment reads one small table and that payment.  A bucket has room for two
-base tables; a merge fills the one not in use, and one row appended to the
-table ``switches`` puts it in use, together with the last batch it covers.
+base tables; one merge per micro-batch fills those not in use of all buckets
+that got payments, and one file appended to the table ``switches`` puts them in
+use, together with the last batch they cover.
 Partials up to that batch no longer count, and are then removed.  So a stop at
 any point leaves either the old state or the new one, never a mixture.
 """
@@ -95,7 +96,7 @@ class StructuringStream:
         self.close_after, self.start_utc = close_after, start_utc
 
     def _bases(self) -> dict[int, Base]:
-        """The base table in use per closed bucket: one small row per merge is read."""
+        """The base table in use per closed bucket: one small row per merged bucket is read."""
         try:
             switches = self.spark.read.schema("bucket bigint, batch_id bigint, slot int").parquet(self.switches_dir)
         except AnalysisException:
@@ -157,20 +158,22 @@ class StructuringStream:
         except AnalysisException:  # no partial was ever stored
             return
         bases = self._bases()
-        for bucket, newest in found:  # one row per closed bucket with partials
-            base = bases.get(bucket)
-            if base is None or newest > base.batch_id:
-                slot = 1 - base.slot if base else 0
-                merged = self.stored_state([bucket], bases).groupBy("nameOrig", "nameDest").agg(
-                    F.sum("c").alias("c"), F.sum("s").cast("decimal(38,2)").alias("s"))
-                merged.write.mode("overwrite").parquet(self._base_path(bucket, slot))
-                self._switch(bucket, batch_id, slot)
+        slots = {bucket: 1 - bases[bucket].slot if bucket in bases else 0
+                 for bucket, newest in found if bucket not in bases or newest > bases[bucket].batch_id}
+        if slots:
+            second = F.col("bucket").isin([bucket for bucket, slot in slots.items() if slot])
+            merged = self.stored_state(list(slots), bases).groupBy("nameOrig", "bucket", "nameDest").agg(
+                F.sum("c").alias("c"), F.sum("s").cast("decimal(38,2)").alias("s")).withColumn("slot", second.cast("int"))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "slot").parquet(self.base_dir))
+            self._switch(slots, batch_id)
+        for bucket, _ in found:  # one row per closed bucket with partials
             self._drop_partials(bucket)
 
-    def _switch(self, bucket: int, batch_id: int, slot: int) -> None:
-        """Put a base table in use: one row in one file, which appears whole or not at all."""
-        row = self.spark.createDataFrame([(bucket, batch_id, slot)], "bucket bigint, batch_id bigint, slot int")
-        row.coalesce(1).write.mode("append").parquet(self.switches_dir)
+    def _switch(self, slots: dict[int, int], batch_id: int) -> None:
+        """Put the buckets' new base tables in use: one row each, all in one file, which appears whole or not at all."""
+        rows = self.spark.createDataFrame([(bucket, batch_id, slot) for bucket, slot in slots.items()], "bucket bigint, batch_id bigint, slot int")
+        rows.coalesce(1).write.mode("append").parquet(self.switches_dir)
 
     def _drop_partials(self, bucket: int) -> None:
         """Replace a bucket's partials by none."""

@@ -36,10 +36,10 @@ def replay(spark, ledger, start):
     cuts = ledger.select(F.percentile_approx(us, [1 / 3, 2 / 3])).first()[0]
     slices = [ledger.where(us < cuts[0]), ledger.where((us >= cuts[0]) & (us < cuts[1])), ledger.where(us >= cuts[1])]
     slices[0].write.mode("append").parquet(landing)
-    run_to_end(start(ledger_stream(spark, landing), checkpoint, work))
+    run_to_end(start(ledger_stream(spark, landing, files_per_trigger=1), checkpoint, work))
     for part in slices[1:]:
         part.write.mode("append").parquet(landing)
-    run_to_end(start(ledger_stream(spark, landing), checkpoint, work))
+    run_to_end(start(ledger_stream(spark, landing, files_per_trigger=1), checkpoint, work))
     return work
 
 
@@ -71,6 +71,24 @@ def test_stream_rules_and_counts(spark, ledger):
     assert list(counts) == ["STRUCTURING", "VELOCITY_SPIKE", "DORMANT_ACTIVITY", "RAPID_MOVEMENT"]
 
 
+def test_files_that_landed_together_are_one_micro_batch(spark, ledger):
+    """However many files the records come in, the stored state is gone over once."""
+    work, batches = fresh_folder(spark, "stream-test"), []
+
+    class Recorder(SenderStream):
+        def process(self, batch, batch_id):
+            batches.append(batch.count())
+            super().process(batch, batch_id)
+
+    rule = Recorder(spark, f"{work}/state")
+    for _ in range(2):
+        ledger.repartition(6).write.mode("append").parquet(f"{work}/landing")
+        run_to_end(rule.start(ledger_stream(spark, f"{work}/landing"), f"{work}/checkpoint"))
+    assert batches == [ledger.count()] * 2
+    twice = ledger.unionByName(ledger)
+    assert bag(rule.alerts()) == bag(velocity.velocity_alerts(twice).unionByName(dormancy.dormancy_alerts(twice)))
+
+
 def test_stream_alerts_are_empty_before_any_state(spark):
     work = fresh_folder(spark, "stream-test")
     assert StructuringStream(spark, f"{work}/a").alerts().count() == 0
@@ -133,6 +151,18 @@ def test_closed_buckets_survive_a_stop_at_any_point(spark, monkeypatch, stop_bef
     assert {r["bucket"] for r in spark.read.parquet(rule.partials_dir).select("bucket").collect()} == {1, 4}
 
 
+def test_buckets_that_close_together_are_merged_together(spark):
+    """Made-up payments in buckets 0, 1 and 4; the record of hour 700 closes all three, and late ones follow to two of them."""
+    rule = StructuringStream(spark, fresh_folder(spark, "stream-test"))
+    pay = lambda t, s, hour, to: (t, s, "TRANSFER", 6000.0, "A", to, hour)
+    rule.process(arriving(spark, [pay(1, 5, 6, "X"), pay(2, 80, 81, "X"), pay(3, 300, 301, "X"), pay(4, 699, 700, "X")]), 0)
+    rule.process(arriving(spark, [pay(5, 6, 701, "Y"), pay(6, 301, 701, "Y")]), 1)
+    switches = spark.read.parquet(rule.switches_dir)
+    assert switches.select(F.input_file_name()).distinct().count() == 2
+    assert sorted(map(tuple, switches.collect())) == [(0, 0, 0), (0, 1, 1), (1, 0, 0), (4, 0, 0), (4, 1, 1)]
+    assert closed_state(rule) == [(0, "A", 2, 12000.0, ["X", "Y"]), (1, "A", 1, 6000.0, ["X"]), (4, "A", 2, 12000.0, ["X", "Y"])]
+
+
 def test_silence_raises_alerts_and_late_payments_withdraw_them(spark):
     """Made-up payments: A and B wake up at hour 100; others move the clock on; a late payment of B breaks its silence."""
     state = fresh_folder(spark, "stream-test")
