@@ -1,8 +1,10 @@
 """Risk that spreads from alerted accounts along the money they pay.
 
 Each account passes a damped share of its risk on to those it pays, in proportion to the
-amounts.  Only accounts that pay others can pass risk on, so the repeated rounds run over
-payments between such accounts; all others get their risk in one last step.
+amounts.  Only accounts that pay others can pass risk on, so the rest can wait for one last
+step.  Among those left, again some pay none of the others left, and so on.  The repeated rounds
+run over the few payments at the core, where money can circle; then each layer around it, from
+the inside out, gets its risk in one step.
 """
 
 from __future__ import annotations
@@ -45,9 +47,14 @@ def alert_risk_spread(alerts: DataFrame, payments: DataFrame, work_dir: str, dam
 
     shares = kept(payment_shares(payments), "shares")
     alerted = kept(alerts.where(F.col("account_id").isNotNull()).select("account_id", F.lit(1.0).alias("risk")).distinct(), "alerted")
-    payers = shares.select(F.col("payer").alias("account_id")).distinct()
-    between = kept(shares.join(payers, shares["payee"] == payers["account_id"], "left_semi"), "between-payers")
-    start = alerted.join(payers, "account_id", "left_semi")
+    layers, core, before, left = [], shares, float("inf"), shares.count()
+    while 2 * left < before:  # as long as a layer takes more than half of the payments off
+        before = left
+        payers = core.select(F.col("payer").alias("account_id")).distinct()
+        core = kept(core.join(payers, core["payee"] == payers["account_id"], "left_semi"), f"layer={len(layers)}")
+        layers.append((core, kept(alerted.join(payers, "account_id", "left_semi"), f"alerted-layer={len(layers)}")))
+        left = core.count()
+    between, start = layers.pop()
     risk, total, rounds, follows = start, start.count(), 0, float("inf")
     while follows > tolerance:
         for _ in range(AT_ONCE):
@@ -55,7 +62,9 @@ def alert_risk_spread(alerts: DataFrame, payments: DataFrame, work_dir: str, dam
         rounds += AT_ONCE
         risk = kept(risk, f"round={rounds}")
         before, total = total, risk.agg(F.coalesce(F.sum("risk"), F.lit(0.0))).first()[0]
-        follows = (total - before) * damping ** AT_ONCE / (1 - damping ** AT_ONCE)
+        follows = (total - before) * damping ** AT_ONCE / (1 - damping ** AT_ONCE) / (1 - damping)  # with the layers around
+    for paid, begin in reversed(layers):
+        risk = begin.unionByName(received_risk(risk, paid, damping)).groupBy("account_id").agg(F.sum("risk").alias("risk"))
     everyone = shares.select(F.col("payer").alias("account_id")).unionByName(shares.select(F.col("payee").alias("account_id"))).select("account_id", F.lit(0.0).alias("risk"), F.lit(False).alias("alerted"))
     parts = everyone.distinct().unionByName(received_risk(risk, shares, damping).withColumn("alerted", F.lit(False))).unionByName(alerted.withColumn("alerted", F.lit(True)))
     return parts.groupBy("account_id").agg(F.max("alerted").alias("alerted"), F.sum("risk").alias("risk"))

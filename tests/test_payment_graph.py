@@ -71,6 +71,21 @@ def test_risk_equals_the_dense_solution(spark, damping):
     assert {r["account_id"] for r in found if r["alerted"]} == {"n1", "q", "silent"}
 
 
+def test_risk_rounds_run_over_the_core_only(spark):
+    """Made-up payments: a and b pay each other; money leaves them over one or two accounts that pay nothing back."""
+    chains = [(f"c{n}-{hop}", f"c{n}-{hop + 1}") for n in range(40) for hop in range(n % 2)]
+    pairs = [("a", "b"), ("b", "a")] + [("b", f"c{n}-0") for n in range(40)] + chains
+    work = fresh_folder(spark, "risk")
+    alerts = spark.createDataFrame([("a",), ("c3-1",)], "account_id string")
+    found = {r["account_id"]: r["risk"] for r in risk_spread.alert_risk_spread(alerts, payments(spark, pairs, [1.0] * len(pairs)), work).collect()}
+    a = 1 / (1 - 0.85 ** 2 / 41)
+    first = 0.85 * 0.85 * a / 41
+    expected = {"a": a, "b": 0.85 * a, "c2-0": first, "c3-0": first, "c3-1": 1 + 0.85 * first, "c5-1": 0.85 * first}
+    assert {name: found[name] for name in expected} == pytest.approx(expected, abs=1e-4)
+    sizes = [spark.read.parquet(f"{work}/layer={n}").count() for n in range(3)]
+    assert sizes == [22, 2, 2]
+
+
 def test_given_tables(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     (edges,), = jobs.dense_payment_groups(spark, folder).where("role = 'sender' and group_no = 1").selectExpr("sum(partners)").collect()
