@@ -22,9 +22,9 @@ any point leaves either the old state or the new one, never a mixture.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -126,14 +126,11 @@ class StructuringStream:
         return partials.unionByName(self._base_tables(used))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        part = (_partials(batch, self.window, self.individual_max).withColumn("batch_id", F.lit(batch_id))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "batch_id").parquet(self.partials_dir))
-            touched = [r["bucket"] for r in part.select("bucket").distinct().collect()]
-        finally:
-            part.unpersist()
+        # Written straight from the aggregation, so adaptive execution keeps the files per bucket few.
+        (_partials(batch, self.window, self.individual_max).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(self.partials_dir))
+        touched = [r["bucket"] for r in self._all_partials().where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
         if touched:
             groups = bucket_groups(self.stored_state(touched, self._bases()), self.window, self.combined_min, self.min_count)
             (groups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -167,8 +164,8 @@ class StructuringStream:
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket", "slot").parquet(self.base_dir))
             self._switch(slots, batch_id)
-        for bucket, _ in found:  # one row per closed bucket with partials
-            self._drop_partials(bucket)
+        with ThreadPoolExecutor(8) as pool:  # one small job per closed bucket with partials
+            list(pool.map(self._drop_partials, [bucket for bucket, _ in found]))
 
     def _switch(self, slots: dict[int, int], batch_id: int) -> None:
         """Put the buckets' new base tables in use: one row each, all in one file, which appears whole or not at all."""

@@ -89,6 +89,13 @@ def test_files_that_landed_together_are_one_micro_batch(spark, ledger):
     assert bag(rule.alerts()) == bag(velocity.velocity_alerts(twice).unionByName(dormancy.dormancy_alerts(twice)))
 
 
+def test_a_small_batch_leaves_one_file_per_bucket(spark):
+    """Made-up payments of 200 senders in two buckets."""
+    rule = StructuringStream(spark, fresh_folder(spark, "stream-test"))
+    rule.process(ledger_from_rows(spark, [(t, t % 2 * 72, "TRANSFER", 6000.0, f"S{t}", "X") for t in range(200)]), 0)
+    assert spark.read.parquet(rule.partials_dir).select("bucket", F.input_file_name()).distinct().count() == 2
+
+
 def test_stream_alerts_are_empty_before_any_state(spark):
     work = fresh_folder(spark, "stream-test")
     assert StructuringStream(spark, f"{work}/a").alerts().count() == 0
