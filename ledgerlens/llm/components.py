@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.workspace import fresh_folder
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
     """The rows written to and read from a new table in the shared folder, which cuts their lineage."""
     path = fresh_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -39,6 +39,10 @@ MOST_SENT = 64 << 20
 #: Bytes of runs whose suffixes are sorted together; anchors whose runs may have more are compared by window.
 SORT_BYTES = 1 << 19
 
+#: How blocks are written: sizes are checked at every row, not only after 100, so a reader holds few blocks at once.
+FEW_ROWS = {"parquet.block.size": 8 * BLOCK_BYTES, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+            "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
 #: Columns of the blocks; ``rest`` holds the texts' other columns.
 TEXTS = ["block", "ids", "no_id", "bounds", "data"]
 RESULTS = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
@@ -154,17 +158,18 @@ def to_blocks(docs: DataFrame) -> DataFrame:
             number += 1
 
     types = f"block bigint, ids binary, no_id binary, bounds binary, data binary, rest array<struct<{columns(docs.drop('text'))}>>"
-    return stored(docs.mapInArrow(run, types), "blocks")
+    return stored(docs.mapInArrow(run, types), "blocks", FEW_ROWS)
 
 
 def with_found(blocks: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
     """``blocks`` with what was found for each of them.
 
     While that is at most :data:`MOST_SENT` bytes, every task gets all of it and the texts stay where they are.
+    Beyond that, texts are dealt out by block and pass by a hash table of what was found, so they are never sorted.
     """
     total = found.agg(F.sum(F.length(column) + 16)).first()[0] or 0
     found = found.groupBy("block").agg(F.collect_list(F.struct(*(c for c in found.columns if c != "block"))).alias("found"))
-    return blocks.join(F.broadcast(found) if total <= MOST_SENT else found, "block", how)
+    return blocks.join(F.broadcast(found) if total <= MOST_SENT else found.hint("shuffle_hash"), "block", how)
 
 
 def block_rows(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Text, np.ndarray]]:

@@ -1,7 +1,9 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import repeats
 from text_rows import docs, nothing, prose
@@ -74,3 +76,14 @@ def test_long_prefixes_of_repetitive_strings():
     suffix = [data[k:ends[k]].tobytes() for k in order]
     assert suffix == sorted(suffix)
     assert deep[1:].tolist() == [len(a) >= 100 and len(b) >= 100 and a[:100] == b[:100] for a, b in zip(suffix, suffix[1:])]
+
+
+def test_a_reader_holds_few_blocks_at_once(spark, monkeypatch):
+    """30 made-up texts of 1 MB in one task; texts that must move are not sorted."""
+    text = F.expr("array_join(transform(sequence(1, 16384), x -> sha2(concat(id, '-', x), 256)), '')")
+    blocks = repeats.to_blocks(spark.range(30).coalesce(1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in blocks.inputFiles()]
+    assert max(m.row_group(k).total_byte_size for m in files for k in range(m.num_row_groups)) < 24 << 20
+    monkeypatch.setattr(repeats, "MOST_SENT", 0)
+    joined = repeats.with_found(blocks, blocks.select("block", F.col("ids").alias("marks")), "marks", "left")
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
