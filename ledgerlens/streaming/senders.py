@@ -8,12 +8,12 @@ sender profile: version ``N`` is written from version ``N - 1`` plus batch
 writes.  A replayed batch rebuilds the same version, a restart resumes from
 the stored profile, and storage stays at two profiles.  The alert table is
 then replaced from the new profile, the threshold found with the
-distributed exact percentile.
+distributed exact percentile.  A sender's earliest payment is kept under a
+numeric key, so profiles are merged by hashing and never sorted.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import ALERT_DDL, DORMANT_ACTIVITY, VELOCITY_SPIKE, ordinal_suffix
 from ledgerlens.functions.money import CENTS, cents, money_text
 from ledgerlens.functions.quantiles import interpolated_percentiles
+from ledgerlens.operators.dormancy import arrival_order, earliest_amount
 from ledgerlens.sources.ledger import scoped_payments
 
 
@@ -35,7 +36,8 @@ def batch_profile(batch: DataFrame) -> DataFrame:
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
         F.count(F.when(stepped, F.col("amount"))).alias("stepped_count"),
-        F.min(F.when(stepped & has_amount, F.struct("step", "txn_id", "amount"))).alias("earliest"))
+        earliest_amount(F.col("amount"), F.when(stepped, arrival_order())).alias("earliest_amount"),
+        F.min(F.when(stepped & has_amount, arrival_order())).alias("earliest_order"))
 
 
 def merge_profiles(profile: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def merge_profiles(profile: DataFrame) -> DataFrame:
         F.min("first_step").alias("first_step"),
         F.max("last_step").alias("last_step"),
         F.sum("stepped_count").alias("stepped_count"),
-        F.min("earliest").alias("earliest"))
+        earliest_amount(F.col("earliest_amount"), F.col("earliest_order")).alias("earliest_amount"),
+        F.min("earliest_order").alias("earliest_order"))
 
 
 def profile_alerts(profile: DataFrame, percentile: float = 95, min_count: int = 2, min_gap: int = 30,
@@ -67,12 +70,12 @@ def profile_alerts(profile: DataFrame, percentile: float = 95, min_count: int =
         F.col("amount_count").cast("bigint").alias("transaction_count"))
     gap = F.col("last_step") - F.col("first_step")
     dorm = profile.where(F.col("first_step").isNotNull() & (gap >= min_gap)
-                         & (F.col("earliest.amount") >= min_reactivation_amount))
+                         & (F.col("earliest_amount") >= min_reactivation_amount))
     dormancy = dorm.select(
         F.col("nameOrig").alias("account_id"), F.lit(DORMANT_ACTIVITY).alias("rule"),
-        F.col("earliest.amount").alias("alert_amount"),
+        F.col("earliest_amount").alias("alert_amount"),
         F.concat(F.lit("Account dormant for "), gap.cast("string"), F.lit(" hours then reactivated with $"),
-                 money_text(F.col("earliest.amount"))).alias("alert_details"),
+                 money_text(F.col("earliest_amount"))).alias("alert_details"),
         F.col("stepped_count").cast("bigint").alias("transaction_count"))
     return velocity.unionByName(dormancy)
 
@@ -103,11 +106,7 @@ class SenderStream:
         fresh = batch_profile(batch)
         merged = fresh if batch_id == 0 else merge_profiles(self._profile(batch_id - 1).unionByName(fresh))
         merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(self._slot(batch_id))
-        profile = self._profile(batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            profile_alerts(profile, **self.params).write.mode("overwrite").parquet(self.alerts_dir)
-        finally:
-            profile.unpersist()
+        profile_alerts(self._profile(batch_id), **self.params).write.mode("overwrite").parquet(self.alerts_dir)
 
     def start(self, records: DataFrame, checkpoint_dir: str, available_now: bool = True):
         writer = records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_dir)

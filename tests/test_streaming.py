@@ -14,7 +14,7 @@ from ledgerlens.streaming.counts import live_alert_counts
 from ledgerlens.streaming.ingest import start_ingest
 from ledgerlens.streaming.movement import MovementStream
 from ledgerlens.streaming.reactivation import ReactivationStream
-from ledgerlens.streaming.senders import SenderStream
+from ledgerlens.streaming.senders import SenderStream, batch_profile, merge_profiles
 from ledgerlens.streaming.source import ledger_stream, run_to_end
 from ledgerlens.streaming.structuring import StructuringStream
 
@@ -96,6 +96,12 @@ def test_a_small_batch_leaves_one_file_per_bucket(spark):
     assert spark.read.parquet(rule.partials_dir).select("bucket", F.input_file_name()).distinct().count() == 2
 
 
+def test_sender_profiles_are_merged_without_sorting(spark, ledger):
+    profile = batch_profile(ledger)
+    plan = merge_profiles(profile.unionByName(profile))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_stream_alerts_are_empty_before_any_state(spark):
     work = fresh_folder(spark, "stream-test")
     assert StructuringStream(spark, f"{work}/a").alerts().count() == 0
