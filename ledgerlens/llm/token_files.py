@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import batches, ordering, rans
+from ledgerlens.llm.components import stored
 from ledgerlens.llm.counting import bucket_totals
 from ledgerlens.llm.tokens import encode_column, word_encoder
 
@@ -43,8 +45,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
     Every document ends with ``end_id``; null and empty texts have only that.  Null ids
     come first, and rows that repeat an id stay side by side.  The texts are encoded
-    twice, first to count all ids and then to code them, so that only coded or packed
-    ids are moved and stored.
+    once; their packed ids are stored in the shared folder, to be counted first and
+    then coded.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -52,23 +54,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     size, parts = word_encoder(tokenizer).tokenizer.get_vocab_size(), len(found) + 1
     kind = np.uint16 if max(size, end_id + 1) <= 1 << 16 else np.uint32
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        names = []
-        for piece in batches.slices(iter([batch])):
+    def encode(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batches.slices(batch_iter):
             ids, starts = encode_column(piece.column("text"), tokenizer, end_id)
-            names += [ids, np.repeat(ordering.part_of(piece.column("doc_id"), found) + size, np.diff(starts))]
-        return np.concatenate([np.zeros(0, np.int64), *names])
+            yield pa.RecordBatch.from_arrays([pa.array(ordering.part_of(piece.column("doc_id"), found), pa.int32()), piece.column("doc_id"), batches.binaries(ids.astype(kind), starts)], ["part", "doc_id", "ids"])
+
+    encoded = stored(docs.mapInArrow(encode, "part int, doc_id bigint, ids binary"), "token-ids")
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        ids = batch.column("ids")
+        lengths = pc.binary_length(ids).to_numpy() // np.dtype(kind).itemsize
+        return np.concatenate([np.frombuffer(b"".join(ids.to_pylist()), kind), np.repeat(batch.column("part").to_numpy().astype(np.int64) + size, lengths)])
 
-    counts = bucket_totals(docs, size + parts, count)
+    counts = bucket_totals(encoded, size + parts, count)
     frequency = rans.frequencies(counts[:size])
     spark.createDataFrame([(int(k), int(frequency[k])) for k in np.flatnonzero(frequency)], "symbol bigint, frequency bigint").coalesce(1).write.parquet(f"{path}/frequencies")
     before = np.cumsum(counts[size:]) - counts[size:]
 
-    def encode(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in batches.slices(batch_iter):
-            ids, starts = encode_column(piece.column("text"), tokenizer, end_id)
-            yield pa.RecordBatch.from_arrays([pa.array(ordering.part_of(piece.column("doc_id"), found), pa.int32()), piece.column("doc_id"), batches.binaries(ids.astype(kind), starts)], ["part", "doc_id", "ids"])
-
     def blocks(batch_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = rans.table(frequency)
         rows, held, number, part, total = [], 0, 0, None, 0
@@ -83,7 +85,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         if rows:
             yield pa.RecordBatch.from_pylist([coded_block(part, number, int(before[part]) + total, rows, coding)])
 
-    (docs.mapInArrow(encode, "part int, doc_id bigint, ids binary").repartitionById(parts, "part").sortWithinPartitions("part", "doc_id", "ids")
+    (encoded.repartitionById(parts, "part").sortWithinPartitions("part", "doc_id", "ids")
      .mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks"))
 
 

@@ -50,7 +50,7 @@ class WordEncoder:
         for start in range(0, len(plain), AT_ONCE):
             group = plain[start:start + AT_ONCE]
             joined = f" {MARK} ".join(group) + f" {MARK}"
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)  # spares the offsets
             stops = np.flatnonzero(ids == self.mark)
             if len(stops) != len(group):  # a word holds the mark itself
                 own = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in group]

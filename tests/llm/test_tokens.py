@@ -31,6 +31,18 @@ def test_token_file_round_trip(spark, docs, nothing, tokenizers):
     assert token_files.read_tokens(spark, path).collect() == []
 
 
+def test_token_file_encodes_each_text_once(spark, docs, tokenizers, monkeypatch):
+    encoded, encode = spark.sparkContext.accumulator(0), token_files.encode_column
+
+    def counted(column, *settings):
+        encoded.add(len(column))
+        return encode(column, *settings)
+
+    monkeypatch.setattr(token_files, "encode_column", counted)
+    token_files.write_tokens(docs, fresh_folder(spark, "tokens"), f"{tokenizers}/word_bpe_49k.json", 2)
+    assert encoded.value == docs.count()
+
+
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 5000, 300_000])
 def test_coding_round_trip_from_any_checkpoint(n):
     tokens = (np.random.default_rng(n).pareto(1, n) * 3).astype(np.int64) % 5000
