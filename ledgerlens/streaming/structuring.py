@@ -12,10 +12,12 @@ because the state keeps the receiver key.
 
 Once no more than stragglers can arrive for a bucket, it is closed: its
 partials are merged into one base table, so that recomputing it after a late
-payment reads one small table and that payment.  A bucket has room for two
-base tables; one merge per micro-batch fills those not in use of all buckets
-that got payments, and one file appended to the table ``switches`` puts them in
-use, together with the last batch they cover.
+payment reads one small table and that payment.  Payments to buckets that are
+closed by their own batch go straight into the base tables, so partials are
+stored, and later removed, only for the few buckets that are open.  A bucket has
+room for two base tables; one merge per micro-batch fills those not in use of all
+buckets that got payments, and one file appended to the table ``switches`` puts
+them in use, together with the last batch they cover.
 Partials up to that batch no longer count, and are then removed.  So a stop at
 any point leaves either the old state or the new one, never a mixture.
 """
@@ -126,16 +128,23 @@ class StructuringStream:
         return partials.unionByName(self._base_tables(used))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        last_closed = self._last_closed(batch, batch_id)
+        fresh = _partials(batch, self.window, self.individual_max)
+        closed = F.lit(False) if last_closed is None else F.col("bucket") <= last_closed
         # Written straight from the aggregation, so adaptive execution keeps the files per bucket few.
-        (_partials(batch, self.window, self.individual_max).withColumn("batch_id", F.lit(batch_id))
+        (fresh.where(~closed).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(self.partials_dir))
         touched = [r["bucket"] for r in self._all_partials().where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+        if last_closed is not None:
+            late = fresh.where(closed)
+            late_buckets = [r["bucket"] for r in late.select("bucket").distinct().collect()]
+            self.compact(last_closed, batch_id, late, late_buckets)
+            touched = sorted({*touched, *late_buckets})
         if touched:
             groups = bucket_groups(self.stored_state(touched, self._bases()), self.window, self.combined_min, self.min_count)
             (groups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.groups_dir))
-        self.compact(self._last_closed(batch, batch_id), batch_id)
 
     def _last_closed(self, batch: DataFrame, batch_id: int) -> int | None:
         """The last closed bucket, from the latest arrival so far."""
@@ -146,25 +155,22 @@ class StructuringStream:
         # Bucket b ends with step window * b + window - 1.
         return (latest - start - (self.close_after + self.window - 1) * MICROS_PER_HOUR) // (self.window * MICROS_PER_HOUR)
 
-    def compact(self, last_closed: int | None, batch_id: int) -> None:
-        """Merge the partials of closed buckets, all up to ``batch_id``, into their base tables."""
-        if last_closed is None:
-            return
-        try:
-            found = self._all_partials().where(F.col("bucket") <= last_closed).groupBy("bucket").agg(F.max("batch_id").alias("newest")).collect()
-        except AnalysisException:  # no partial was ever stored
-            return
+    def compact(self, last_closed: int, batch_id: int, late: DataFrame, late_buckets: list[int]) -> None:
+        """Merge the partials of closed buckets, and the batch's own payments to them (``late``), into their base tables."""
+        found = self._all_partials().where(F.col("bucket") <= last_closed).groupBy("bucket").agg(F.max("batch_id").alias("newest")).collect()
         bases = self._bases()
+        newest = {**dict(map(tuple, found)), **dict.fromkeys(late_buckets, batch_id)}
         slots = {bucket: 1 - bases[bucket].slot if bucket in bases else 0
-                 for bucket, newest in found if bucket not in bases or newest > bases[bucket].batch_id}
+                 for bucket, last in newest.items() if bucket not in bases or last > bases[bucket].batch_id}
         if slots:
             second = F.col("bucket").isin([bucket for bucket, slot in slots.items() if slot])
-            merged = self.stored_state(list(slots), bases).groupBy("nameOrig", "bucket", "nameDest").agg(
+            state = self.stored_state(list(slots), bases).unionByName(late.where(F.col("bucket").isin(list(slots))).select(*STATE_COLUMNS))
+            merged = state.groupBy("nameOrig", "bucket", "nameDest").agg(
                 F.sum("c").alias("c"), F.sum("s").cast("decimal(38,2)").alias("s")).withColumn("slot", second.cast("int"))
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket", "slot").parquet(self.base_dir))
             self._switch(slots, batch_id)
-        with ThreadPoolExecutor(8) as pool:  # one small job per closed bucket with partials
+        with ThreadPoolExecutor(8) as pool:  # one small job per bucket that was open until now
             list(pool.map(self._drop_partials, [bucket for bucket, _ in found]))
 
     def _switch(self, slots: dict[int, int], batch_id: int) -> None:

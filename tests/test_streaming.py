@@ -176,6 +176,18 @@ def test_buckets_that_close_together_are_merged_together(spark):
     assert closed_state(rule) == [(0, "A", 2, 12000.0, ["X", "Y"]), (1, "A", 1, 6000.0, ["X"]), (4, "A", 2, 12000.0, ["X", "Y"])]
 
 
+def test_buckets_that_were_never_open_leave_no_partials_to_remove(spark, monkeypatch):
+    """Made-up payments in 40 buckets arrive at once, after all but the last four have closed."""
+    removed, drop = [], StructuringStream._drop_partials
+    monkeypatch.setattr(StructuringStream, "_drop_partials", lambda rule, bucket: (removed.append(bucket), drop(rule, bucket)))
+    rule = StructuringStream(spark, fresh_folder(spark, "stream-test"))
+    rows = [(2 * b + k, 72 * b, "TRANSFER", 6000.0, "A", to, 72 * 40) for b in range(40) for k, to in enumerate("XY")]
+    rule.process(arriving(spark, rows), 0)
+    assert removed == []
+    assert {r["bucket"] for r in spark.read.parquet(rule.partials_dir).select("bucket").collect()} == {36, 37, 38, 39}
+    assert bag(rule.alerts()) == bag(structuring.structuring_alerts(ledger_from_rows(spark, [r[:6] for r in rows])))
+
+
 def test_silence_raises_alerts_and_late_payments_withdraw_them(spark):
     """Made-up payments: A and B wake up at hour 100; others move the clock on; a late payment of B breaks its silence."""
     state = fresh_folder(spark, "stream-test")
